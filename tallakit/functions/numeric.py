@@ -12,18 +12,25 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallakit.functions.text import strip_cell
+from tallakit.functions.text import WS
 from tallakit.spec import MISSING_CODES
 
 # Optional sign, digits with an optional fraction or a bare fraction, optional exponent.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+# The same literal with any edge white space around it, captured in group 1.
+_PADDED_DECIMAL = rf"^{WS}*({PLAIN_DECIMAL}){WS}*$"
 
 
 def parse_number(c) -> Column:
-    """Plain decimal text as a double; anything else (junk, blank, NaN, overflow) is null."""
-    s = strip_cell(c)
-    x = F.when(s.rlike(PLAIN_DECIMAL), s.try_cast("double"))
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+    """Plain decimal text as a double; anything else (junk, blank, NaN, overflow) is null.
+
+    One ``regexp_extract`` both strips the edges and validates the literal,
+    which keeps the generated code small when many measures are parsed at once.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    text = F.nullif(F.regexp_extract(col, _PADDED_DECIMAL, 1), F.lit(""))
+    x = text.try_cast("double")
+    return F.when(F.abs(x) < F.lit(float("inf")), x)
 
 
 def sentinel_to_null(c, codes: Iterable[float] = MISSING_CODES) -> Column:
