@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -29,9 +31,15 @@ def select_required(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def complete_cases(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows with no null in ``columns`` (only the listed ones that exist count)."""
+    """Rows with no null in ``columns`` (only the listed ones that exist count).
+
+    Written as one ``isnotnull`` conjunct per column rather than ``na.drop``,
+    so the optimizer can push each check below joins to the side that owns it.
+    """
     present = [c for c in columns if c in df.columns]
-    return df.na.drop(how="any", subset=present) if present else df
+    if not present:
+        return df
+    return df.filter(reduce(lambda a, b: a & b, [F.col(f"`{c}`").isNotNull() for c in present]))
 
 
 def reorder_columns(df: DataFrame, preferred: Sequence[str] = PREFERRED_ORDER) -> DataFrame:

@@ -75,31 +75,42 @@ def _direct_module(spark, data_dir, table, pos_name) -> DataFrame:
 
 
 def direct_joined(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six modules inner-joined, no deduplication, with typed analytic columns."""
-    hh = _direct_module(spark, data_dir, "hh_base", "_pos_h").join(
-        _direct_module(spark, data_dir, "hh_services", "_pos_hs"), "HHID")
-    women = _direct_module(spark, data_dir, "woman_base", "_pos_w").join(
-        _direct_module(spark, data_dir, "woman_anthro", "_pos_wa"), "CASEID")
-    children = _direct_module(spark, data_dir, "birth_history", "_pos_b").join(
-        _direct_module(spark, data_dir, "child_anthro", "_pos_c"), ["CASEID", spec.CHILD_INDEX])
-    joined = children.join(women, "CASEID").join(hh, "HHID")
-    haz = rescale("hw70", 100.0)
-    return joined.select(
-        "CASEID", "HHID",
-        child_key("HHID", "CASEID", spec.CHILD_INDEX).alias("LLAVE_NINIO"),
-        haz.alias("haz_score"),
-        rescale("hw1").alias("edad_meses"),
-        rescale("m19", 1000.0).alias("peso_nacer_kg"),
-        rescale("v438", 10.0).alias("talla_madre_cm"),
-        decode("hv025", spec.ZONE_LABELS).alias("zona"),
+    """Six modules inner-joined, no deduplication, with typed analytic columns.
+
+    Every module is parsed, rescaled and decoded on its own side before the
+    joins, so a later null filter on the analytic columns becomes a plain
+    ``isnotnull`` that the optimizer pushes below each join to the scans.
+    """
+    hh = _direct_module(spark, data_dir, "hh_base", "_pos_h").select(
+        "HHID", decode("hv025", spec.ZONE_LABELS).alias("zona"),
+        rescale("hv025").alias("HV025"), "_pos_h")
+    services = _direct_module(spark, data_dir, "hh_services", "_pos_hs").select(
+        "HHID",
         decode("hv201", spec.WATER_LABELS).alias("agua"),
         decode("hv205", spec.SANITATION_LABELS).alias("saneamiento"),
         decode("hv270", spec.WEALTH_LABELS).alias("riqueza"),
-        decode("v106", spec.EDUCATION_LABELS).alias("educacion_madre"),
-        stunting_label(haz).alias(spec.LABEL),
-        rescale("v106").alias("V106"),
-        rescale("hv270").alias("HV270"),
-        rescale("hv025").alias("HV025"),
+        rescale("hv270").alias("HV270"), "_pos_hs")
+    woman = _direct_module(spark, data_dir, "woman_base", "_pos_w").select(
+        "CASEID", "HHID", decode("v106", spec.EDUCATION_LABELS).alias("educacion_madre"),
+        rescale("v106").alias("V106"), "_pos_w")
+    height = _direct_module(spark, data_dir, "woman_anthro", "_pos_wa").select(
+        "CASEID", rescale("v438", 10.0).alias("talla_madre_cm"), "_pos_wa")
+    births = _direct_module(spark, data_dir, "birth_history", "_pos_b").select(
+        "CASEID", spec.CHILD_INDEX, rescale("m19", 1000.0).alias("peso_nacer_kg"), "_pos_b")
+    measures = _direct_module(spark, data_dir, "child_anthro", "_pos_c").select(
+        "CASEID", spec.CHILD_INDEX, rescale("hw70", 100.0).alias("haz_score"),
+        rescale("hw1").alias("edad_meses"), "_pos_c")
+    households = hh.join(services, "HHID")
+    women = woman.join(height, "CASEID")
+    children = births.join(measures, ["CASEID", spec.CHILD_INDEX])
+    joined = children.join(women, "CASEID").join(households, "HHID")
+    return joined.select(
+        "CASEID", "HHID",
+        child_key("HHID", "CASEID", spec.CHILD_INDEX).alias("LLAVE_NINIO"),
+        "haz_score", "edad_meses", "peso_nacer_kg", "talla_madre_cm",
+        "zona", "agua", "saneamiento", "riqueza", "educacion_madre",
+        stunting_label("haz_score").alias(spec.LABEL),
+        "V106", "HV270", "HV025",
         *DIRECT_POSITIONS,
     )
 
