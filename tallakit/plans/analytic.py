@@ -120,3 +120,22 @@ def analytic_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     complete = complete_cases(direct_joined(spark, data_dir), spec.ANALYTIC_COLUMNS)
     first = first_row_per_key(complete, list(ANALYTIC_KEY), list(DIRECT_POSITIONS))
     return select_required(first, spec.ANALYTIC_COLUMNS)
+
+
+STORED_TABLE = "analitico_split.parquet"
+
+
+def stored_analytic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analytic table with its stratified ``split``, written once per input folder and read back.
+
+    Statistics and model jobs all start from it, so a run of many jobs builds
+    the unified and analytic tables once.
+    """
+    from tallakit.ml.prepare import stratified_split
+    from tallakit.plans.publish import published_dir
+    from tallakit.sources.csv import path_complete
+
+    path = f"{published_dir(spark, data_dir)}/{STORED_TABLE}"
+    if not path_complete(spark, path):
+        stratified_split(analytic_from_unified(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

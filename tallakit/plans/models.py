@@ -25,16 +25,9 @@ from tallakit.plans import analytic, publish
 from tallakit.session import work_dir
 from tallakit.sources.csv import path_complete
 
-SPLIT_TABLE = "analitico_split.parquet"
-
-
 def split_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analytic table with ``split``, materialized once per input folder."""
-    path = f"{publish.published_dir(spark, data_dir)}/{SPLIT_TABLE}"
-    if not path_complete(spark, path):
-        table = analytic.analytic_from_unified(spark, data_dir)
-        stratified_split(table).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return analytic.stored_analytic(spark, data_dir)
 
 
 def encoded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureEncoder]:

@@ -69,12 +69,58 @@ def publish_unified(spark: SparkSession, data_dir: str, out_dir: str, mode: str
     return paths
 
 
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Digest of the input folder's path and of every file's name, size and modification time."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    entries = []
+    it = fs.listFiles(root, True)
+    while it.hasNext():
+        st = it.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    text = os.path.abspath(data_dir) + "\n" + "\n".join(sorted(entries))
+    return hashlib.md5(text.encode()).hexdigest()[:16]
+
+
 def published_dir(spark: SparkSession, data_dir: str) -> str:
-    """Stable shared folder for the published copy of one input folder."""
-    digest = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/tallakit/published/{digest}"
+    """Shared folder for the published copy of one input folder; new inputs get a new folder."""
+    return f"{shared_dir(spark)}/tallakit/published/{input_fingerprint(spark, data_dir)}"
 
 
 def ensure_published(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """Publish once per input folder; later calls reuse the committed outputs."""
     return publish_unified(spark, data_dir, published_dir(spark, data_dir), mode="ignore")
+
+
+def scan_gzip_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published unified table from its gzip copy, or the plain copy when gzip is unusable."""
+    from tallakit.sources.csv import read_gzip_fallback
+
+    paths = ensure_published(spark, data_dir)
+    return read_gzip_fallback(spark, paths[UNIFIED_GZIP], paths[UNIFIED_CSV])
+
+
+def sink_csv_round_trip(spark: SparkSession, data_dir: str, compression: str | None = "gzip") -> DataFrame:
+    """The woman module written as header CSV and read back with every cell as text."""
+    from tallakit.session import work_dir
+    from tallakit.sources.csv import read_csv_text
+
+    women = read_table(spark, data_dir, "woman_base", position=False)
+    path = sink_csv(women, f"{work_dir(spark, 'sink')}/woman_base.csv", compression=compression, mode="ignore")
+    return read_csv_text(spark, path).select(*women.columns)
+
+
+MANIFEST_SCHEMA = ("row_count bigint, column_count int, rows_nino bigint, rows_mujer bigint, rows_hogar bigint, "
+                   "unique_hhid bigint, unique_caseid bigint, unique_llave_ninio bigint, "
+                   "duplicate_llave_ninio bigint, target_non_null bigint")
+
+
+def sink_json_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run manifest written as one UTF-8 JSON file and read back with its declared types."""
+    from tallakit.session import work_dir
+    from tallakit.sources.csv import read_json
+
+    manifest = unified_manifest(unified_table(spark, data_dir))
+    path = sink_json(manifest, f"{work_dir(spark, 'manifest')}/{MANIFEST}")
+    return read_json(spark, path, MANIFEST_SCHEMA)

@@ -21,7 +21,7 @@ DISPLAY_NAMES = {"V106": "V106 (Educacion Madre)", "HV270": "HV270 (Riqueza)", "
 
 
 def _analytic(spark, data_dir) -> DataFrame:
-    return analytic.analytic_from_unified(spark, data_dir)
+    return analytic.stored_analytic(spark, data_dir).drop("split")
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
