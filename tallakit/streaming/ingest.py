@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from tallakit.functions.geo import geo_labels
 from tallakit.functions.text import normalize_key
 from tallakit.operators.clean import clean_module, module_keys
-from tallakit.sources.csv import path_complete
 
 BATCH = "batch_id"
 ARRIVAL = "_pos"
@@ -45,8 +44,18 @@ def module_stream(spark: SparkSession, folder: str, columns: Sequence[str], file
                                                F.col("_metadata.row_index").alias("row")))
 
 
+def _has_batches(spark: SparkSession, table: str) -> bool:
+    """True when the table folder holds at least one committed ``batch_id=`` partition."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return False
+    return any(st.getPath().getName().startswith(f"{BATCH}=") for st in fs.listStatus(root))
+
+
 def _stored(spark: SparkSession, table: str, batch_id: int, columns: Sequence[str]) -> DataFrame | None:
-    if not path_complete(spark, table):
+    if not _has_batches(spark, table):
         return None
     stored = spark.read.parquet(table)
     return stored.filter(F.col(BATCH) < F.lit(batch_id)).select(*columns)
@@ -102,7 +111,7 @@ def household_geo_counts(spark: SparkSession, folder: str, columns: Sequence[str
         delta = session.read.parquet(first_table).filter(F.col(BATCH) == batch_id).groupBy(
             "departamento").agg(F.count(F.lit(1)).alias("registros"))
         previous = None
-        if path_complete(session, counts_table):
+        if _has_batches(session, counts_table):
             snaps = session.read.parquet(counts_table).filter(F.col(BATCH) < batch_id)
             last = snaps.agg(F.max(BATCH)).first()[0]
             if last is not None:
