@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallakit.llm import mixing, neardup, packing, quality, secrets
-from tallakit.llm.common import documents
+from tallakit.llm import html, language, mixing, neardup, packing, quality, scoring, secrets, topk, toxicity
+from tallakit.llm.common import documents, remainder_of_id
 from tallakit.sources.tables import read_table
 
 
@@ -57,3 +57,39 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     first = F.get("positions", F.lit(0)).alias("position")
     return (mixed.select("row.doc_id", "size", "source_size", "target", "taken", first)
             .repartitionByRange("position").sortWithinPartitions("position", "doc_id"))
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    found = html.extract(read_table(spark, data_dir, "pages", position=False))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of all documents; every seventh id or so is held out of training."""
+    held_out = remainder_of_id("doc_id", 7) == 2
+    scored = scoring.score(documents(spark, data_dir, "doc_id", "text"), ~held_out)
+    return scored.withColumn("held_out", held_out)
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a fifth of the ids is held out of training."""
+    docs = documents(spark, data_dir, "doc_id", "text", "lang")
+    held_out = remainder_of_id("doc_id", 5) == 0
+    model = language.learn(docs.where(~held_out))
+    return language.identify(docs.select("doc_id", "text"), model).withColumn("held_out", held_out)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors most similar to every fiftieth one, among all."""
+    vectors = read_table(spark, data_dir, "embeddings", position=False)
+    return topk.top_k(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the ids is held out of training."""
+    docs = documents(spark, data_dir, "doc_id", "text")
+    held_out = remainder_of_id("doc_id", 3) == 1
+    labels = read_table(spark, data_dir, "labels", position=False).where(~held_out)
+    scored = toxicity.score(docs, toxicity.learn(toxicity.labelled_documents(docs, labels)))
+    return scored.withColumn("held_out", held_out).withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
