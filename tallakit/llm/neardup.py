@@ -182,15 +182,17 @@ def near_duplicates(docs: DataFrame, *, similarity: float = SIMILARITY, shingle_
     filled = every.where("n_shingles > 0")
     classes = filled.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     members = stored(filled.select("doc_id", "node", "n_shingles", "set_key").join(classes, "set_key"), "text-classes")
-    heads = filled.join(members.where("doc_id = first_id").select("doc_id", "set_key").distinct(), ["doc_id", "set_key"], "left_semi")
-    heads = heads.dropDuplicates(["node"])
+    first = members.where("doc_id = first_id").select("doc_id", "set_key")
+    heads = stored(filled.join(first, ["doc_id", "set_key"], "left_semi").dropDuplicates(["doc_id", "set_key"]).select(
+        "doc_id", "node", "bands", "sketch"), "class-signatures")
 
     exploded = heads.select("node", F.explode("bands").alias("bucket"))
     shared = exploded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     buckets = stored(exploded.join(shared, "bucket"), "shared-buckets")
     nodes = buckets.select("node").distinct()
-    texts = stored(heads.join(nodes, "node", "left_semi").select("node", "doc_id", "sketch"), "candidates")
+    texts = stored(heads.select("node", "doc_id", "sketch").join(nodes, "node", "left_semi"), "candidates")
     source = docs.select(F.col("doc_id").cast("long"), "text")
+    bodies = stored(source.join(texts.select("node", "doc_id"), "doc_id").select("node", "text"), "candidate-texts")
     links, groups, tested, pivots = None, None, 0, PIVOTS
     while not buckets.isEmpty():
         # node numbers are spread evenly, so this share of a bucket's members is about `pivots`
@@ -202,9 +204,6 @@ def near_duplicates(docs: DataFrame, *, similarity: float = SIMILARITY, shingle_
         sides = [texts.select(F.col("node").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab"]
         candidates = stored(likely(pairs.join(sides[0], "a").join(sides[1], "b").select(
             "a", "b", "sketch_a", "sketch_b"), similarity - SLACK), "candidate-pairs")
-        needed = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        bodies = source.join(texts.join(needed, "node", "left_semi").select("node", "doc_id"), "doc_id").dropDuplicates(["node"])
-        bodies = stored(bodies.select("node", "text"), "candidate-texts")
         sides = [bodies.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"]
         fresh = confirmed(candidates.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b"),
                           shingle_words, similarity)
