@@ -13,8 +13,8 @@ from tallakit.sources.tables import read_table
 
 
 def tokenizer_path() -> str:
-    """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    """The ranks of the byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,10 +53,10 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words every document gives to the mix of all sources, in the order of first use."""
-    mixed = mixing.mix(documents(spark, data_dir, "doc_id", "text", "source"))
+    mixed = mixing.mix(documents(spark, data_dir, "doc_id", "text", "source"), carry=["doc_id"])
     first = F.get("positions", F.lit(0)).alias("position")
     return (mixed.select("row.doc_id", "size", "source_size", "target", "taken", first)
-            .repartitionByRange("position").sortWithinPartitions("position", "doc_id"))
+            .repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id"))
 
 
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:

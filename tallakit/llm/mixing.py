@@ -71,10 +71,10 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_epochs: int)
 
 
 def mix(docs: DataFrame, *, weights: Sequence[float] = WEIGHTS, schedules=SCHEDULES,
-        max_epochs: int = MAX_EPOCHS) -> DataFrame:
+        max_epochs: int = MAX_EPOCHS, carry: Sequence[str] | None = None) -> DataFrame:
     """Assign every document the words it contributes and its training positions.
 
-    Returns ``row`` (the input row), ``size`` (its words), ``source_size``, ``target``,
+    Returns ``row`` (the input row, or its columns ``carry``), ``size`` (its words), ``source_size``, ``target``,
     ``taken`` (its words in the mix, repeats counted) and ``positions``, one per pass that takes
     it; the last pass may take part of a document. Rows are not sorted.
 
@@ -85,7 +85,8 @@ def mix(docs: DataFrame, *, weights: Sequence[float] = WEIGHTS, schedules=SCHEDU
     spark = docs.sparkSession
     buckets = 4 * max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
     sized = docs.select(
-        whole_row(docs), F.col("source"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        whole_row(docs.select(*carry) if carry else docs), F.col("source"),
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64("doc_id", "text").alias("draw"),
     ).withColumn("bucket", F.pmod("draw", F.lit(buckets)))
     # A source may hold a third of all rows: running sums go bucket by bucket, from offsets per bucket.

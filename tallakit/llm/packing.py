@@ -11,13 +11,14 @@ shuffled and the result depends on the partition's rows alone.
 
 from __future__ import annotations
 
+import base64
 import heapq
-import os
 import re
+import struct
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -30,6 +31,9 @@ PIECE = 256
 #: Chunks whose ids a task remembers; beyond that it starts afresh.
 REMEMBERED = 400_000
 
+#: How byte-level BPE splits a text before it merges bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
@@ -70,7 +74,7 @@ def windows(sizes: list[int], capacity: int) -> list[list[int]]:
 
 
 def as_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class Encoder:
@@ -83,11 +87,10 @@ class Encoder:
     cut = re.compile(r" (?=[^\s\x1c-\x1f\x85])")
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        with open(path, "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        # special tokens' names in a text are ordinary text
+        self.encode = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.after_space: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
@@ -95,11 +98,10 @@ class Encoder:
             first, *rest = self.cut.split(text or "")
             if len(self.after_space) > REMEMBERED:
                 self.after_space = {}
-            if new := [x for x in set(rest) if x not in self.after_space]:
-                found = self.tokenizer.encode_batch_fast([" " + x for x in new], add_special_tokens=False)
-                self.after_space.update((x, as_bytes(e.ids)) for x, e in zip(new, found))
-            yield as_bytes(self.tokenizer.encode(first, add_special_tokens=False).ids) + b"".join(
-                map(self.after_space.__getitem__, rest))
+            for x in set(rest):
+                if x not in self.after_space:
+                    self.after_space[x] = as_bytes(self.encode(" " + x))
+            yield as_bytes(self.encode(first)) + b"".join(map(self.after_space.__getitem__, rest))
 
 
 def pack(docs: DataFrame, tokenizer: str, *, window: int = WINDOW, piece: int = PIECE, group: int = GROUP) -> DataFrame:
@@ -108,7 +110,7 @@ def pack(docs: DataFrame, tokenizer: str, *, window: int = WINDOW, piece: int =
     One row per piece: ``doc_id``, ``start`` and ``length`` in the document's tokens,
     ``doc_tokens`` (with the closing end-of-text id), ``sequence_id``, ``offset`` in the sequence,
     and ``ids``, the tokens as little-endian 32-bit integers. ``tokenizer`` is the path of a
-    byte-level BPE file.
+    byte-level BPE vocabulary as ranks.
 
     A null or empty text is its end-of-text token. Repeated rows are packed each. An empty table
     gives no rows. Other columns are ignored.
