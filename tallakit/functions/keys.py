@@ -22,7 +22,7 @@ def child_key(hhid, caseid, index) -> Column:
     h = remove_white_space(_col(hhid))
     line = F.substring_index(normalize_key(_col(caseid)), " ", -1)
     i = strip_cell(_col(index))
-    return F.when(_present(h) & _present(line) & _present(i), F.concat_ws("-", h, line, i))
+    return F.when((h != "") & (line != "") & _present(i), F.concat_ws("-", h, line, i))
 
 
 def record_level(llave, caseid) -> Column:

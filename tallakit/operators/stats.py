@@ -163,7 +163,7 @@ def grouped_distribution(df: DataFrame, group: str, value: str) -> DataFrame:
     fences = group_fences(df, group, value)
     x = _c(value)
     rows = df.filter(_c(group).isNotNull() & x.isNotNull()).select(_c(group).alias(group), x.alias("_x"))
-    outl = rows.join(fences.select(group, "_lo", "_hi"), group).groupBy(group).agg(
+    outl = rows.join(F.broadcast(fences.select(group, "_lo", "_hi")), group).groupBy(group).agg(
         F.count_if((F.col("_x") < F.col("_lo")) | (F.col("_x") > F.col("_hi"))).alias("outliers"))
     return fences.join(outl, group).select(group, "mean", "median", "std", "count", "q1", "q3", "iqr", "outliers")
 
@@ -174,7 +174,7 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     x = _c(value)
     rows = df.filter(_c(group).isNotNull() & x.isNotNull()).select(_c(group).alias(group), x.alias("_x"))
     inside = (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))
-    w = rows.join(fences.select(group, "_lo", "_hi"), group).groupBy(group).agg(
+    w = rows.join(F.broadcast(fences.select(group, "_lo", "_hi")), group).groupBy(group).agg(
         F.min(F.when(F.col("_x") >= F.col("_lo"), F.col("_x"))).alias("whisker_low"),
         F.max(F.when(F.col("_x") <= F.col("_hi"), F.col("_x"))).alias("whisker_high"),
         F.count_if(~inside).alias("outliers"))
@@ -198,7 +198,10 @@ def histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
         return spark.createDataFrame([], schema)
     lo, hi = (mn - 0.5, mx + 0.5) if mn == mx else (mn, mx)
     w = (hi - lo) / bins
-    b = F.least(F.floor((F.col("_x") - F.lit(lo)) / F.lit(w)).cast("int") + 1, F.lit(bins))
+    near = F.floor((F.col("_x") - F.lit(lo)) / F.lit(w)).cast("int") + 1
+    # rounding may put a value on an edge into the neighbour of the bin that starts there
+    near = near - (F.col("_x") < F.lit(lo) + (near - 1) * F.lit(w)).cast("int") + (F.col("_x") >= F.lit(lo) + near * F.lit(w)).cast("int")
+    b = F.greatest(F.least(near, F.lit(bins)), F.lit(1))
     counts = x.select(b.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     out = grid.join(counts, "bin", "left")

@@ -23,7 +23,7 @@ from tallakit.ml.prepare import KEY, FeatureEncoder, class_weights, encode, stra
 from tallakit.ml.smote import smote
 from tallakit.plans import analytic, publish
 from tallakit.session import work_dir
-from tallakit.sources.csv import path_complete
+from tallakit.sources.csv import path_complete, path_exists
 
 def split_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analytic table with ``split``, materialized once per input folder."""
@@ -333,11 +333,9 @@ def load_bundle(spark: SparkSession, path: str):
     """(model, encoder, threshold): threshold 0.5 when no metadata was saved."""
     model = clf.load_gbt(path)
     encoder = FeatureEncoder.from_json(clf.read_text(spark, f"{path}/encoder.json"))
-    try:
-        meta = json.loads(clf.read_text(spark, f"{path}/metadata.json"))
-        threshold = float(meta.get("optimal_threshold", 0.5))
-    except Exception:
-        threshold = 0.5
+    threshold = 0.5
+    if path_exists(spark, f"{path}/metadata.json"):
+        threshold = float(json.loads(clf.read_text(spark, f"{path}/metadata.json")).get("optimal_threshold", 0.5))
     return model, encoder, threshold
 
 

@@ -215,7 +215,7 @@ def suspect_values(spark: SparkSession, data_dir: str, column: str = "v438", cut
     """Frequencies of mother's height values above a cut-off, revealing sentinel codes."""
     x = parse_number(column)
     df = _raw(spark, data_dir, "woman_anthro").select(x.alias("value")).filter(F.col("value") > cutoff)
-    return df.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    return df.groupBy("value").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "value")
 
 
 def stunting_by_wealth(spark: SparkSession, data_dir: str) -> DataFrame:

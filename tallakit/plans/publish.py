@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tallakit import spec
 from tallakit.plans.unified import unified_table
 from tallakit.session import shared_dir
 from tallakit.sources.codebooks import codebook_summary
-from tallakit.sources.csv import path_complete, sink_csv, sink_json
+from tallakit.sources.csv import path_complete, read_gzip_fallback, read_json, sink_csv, sink_json, subfolders
 from tallakit.sources.tables import read_table
 
 UNIFIED_PARQUET = "unificado.parquet"
@@ -25,6 +26,8 @@ UNIFIED_CSV = "unificado.csv"
 UNIFIED_GZIP = "unificado.csv.gz"
 MANIFEST = "unificado_metadata.json"
 CODEBOOKS = "diccionarios_resumen.json"
+#: Raise it when a rule that shapes the stored tables changes; tables of older rules are then not reused.
+RULES_VERSION = 2
 
 
 def unified_manifest(df: DataFrame) -> DataFrame:
@@ -45,27 +48,26 @@ def unified_manifest(df: DataFrame) -> DataFrame:
     )
 
 
-def publish_unified(spark: SparkSession, data_dir: str, out_dir: str, mode: str = "ignore") -> dict[str, str]:
+def output_paths(out_dir: str) -> dict[str, str]:
+    """Where a publish run puts its outputs."""
+    return {name: f"{out_dir}/{name}" for name in (UNIFIED_PARQUET, UNIFIED_CSV, UNIFIED_GZIP, MANIFEST, CODEBOOKS)}
+
+
+def publish_unified(spark: SparkSession, data_dir: str, out_dir: str, mode: str = "error") -> dict[str, str]:
     """Write the unified table (Parquet, CSV, gzip CSV) and its manifest under ``out_dir``.
 
-    Mode ``ignore`` keeps outputs that already exist, so a rerun only fills in
-    what is missing; ``overwrite`` rebuilds everything.
+    By default every output must be new; ``overwrite`` replaces what is there.
     """
-    names = (UNIFIED_PARQUET, UNIFIED_CSV, UNIFIED_GZIP, MANIFEST, CODEBOOKS)
-    paths = {name: f"{out_dir}/{name}" for name in names}
-    if mode == "ignore" and all(path_complete(spark, p) for p in paths.values()):
-        return paths
+    paths = output_paths(out_dir)
     table = unified_table(spark, data_dir)
     table.write.mode(mode).partitionBy("NIVEL_REGISTRO").parquet(paths[UNIFIED_PARQUET])
     stored = spark.read.parquet(paths[UNIFIED_PARQUET]).select(*table.columns)
     sink_csv(stored, paths[UNIFIED_CSV], mode=mode)
     sink_csv(stored, paths[UNIFIED_GZIP], compression="gzip", mode=mode)
     manifest = unified_manifest(stored).withColumn("codebook_summary", F.lit(paths[CODEBOOKS]))
-    if mode == "overwrite" or not path_complete(spark, paths[MANIFEST]):
-        sink_json(manifest, paths[MANIFEST])
-    if mode == "overwrite" or not path_complete(spark, paths[CODEBOOKS]):
-        summary = codebook_summary(read_table(spark, data_dir, "codebooks", position=False))
-        sink_json(summary, paths[CODEBOOKS])
+    sink_json(manifest, paths[MANIFEST], mode=mode)
+    summary = codebook_summary(read_table(spark, data_dir, "codebooks", position=False))
+    sink_json(summary, paths[CODEBOOKS], mode=mode)
     return paths
 
 
@@ -79,7 +81,7 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     while it.hasNext():
         st = it.next()
         entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    text = os.path.abspath(data_dir) + "\n" + "\n".join(sorted(entries))
+    text = f"{RULES_VERSION}\n{os.path.abspath(data_dir)}\n" + "\n".join(sorted(entries))
     return hashlib.md5(text.encode()).hexdigest()[:16]
 
 
@@ -89,16 +91,27 @@ def published_dir(spark: SparkSession, data_dir: str) -> str:
 
 
 def ensure_published(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """Publish once per input folder; later calls reuse the committed outputs."""
-    return publish_unified(spark, data_dir, published_dir(spark, data_dir), mode="ignore")
+    """Publish once per input folder; later calls reuse the outputs of a run that finished.
+
+    Every run writes to a folder of its own, so an interrupted one is never taken for a whole table.
+    """
+    runs = f"{published_dir(spark, data_dir)}/unified"
+    for name in subfolders(spark, runs):
+        paths = output_paths(f"{runs}/{name}")
+        if all(path_complete(spark, p) for p in paths.values()):
+            return paths
+    return publish_unified(spark, data_dir, f"{runs}/{uuid.uuid4().hex[:12]}")
+
+
+def read_published(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The published table from its gzip copy, or the plain one when that lacks rows or can't be read."""
+    rows = read_json(spark, paths[MANIFEST], MANIFEST_SCHEMA).first()["row_count"]
+    return read_gzip_fallback(spark, paths[UNIFIED_GZIP], paths[UNIFIED_CSV], rows=rows)
 
 
 def scan_gzip_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published unified table from its gzip copy, or the plain copy when gzip is unusable."""
-    from tallakit.sources.csv import read_gzip_fallback
-
-    paths = ensure_published(spark, data_dir)
-    return read_gzip_fallback(spark, paths[UNIFIED_GZIP], paths[UNIFIED_CSV])
+    return read_published(spark, ensure_published(spark, data_dir))
 
 
 def sink_csv_round_trip(spark: SparkSession, data_dir: str, compression: str | None = "gzip") -> DataFrame:
@@ -119,8 +132,6 @@ MANIFEST_SCHEMA = ("row_count bigint, column_count int, rows_nino bigint, rows_m
 def sink_json_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run manifest written as one UTF-8 JSON file and read back with its declared types."""
     from tallakit.session import work_dir
-    from tallakit.sources.csv import read_json
-
     manifest = unified_manifest(unified_table(spark, data_dir))
     path = sink_json(manifest, f"{work_dir(spark, 'manifest')}/{MANIFEST}")
     return read_json(spark, path, MANIFEST_SCHEMA)

@@ -90,17 +90,20 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_gzip_fallback(spark: SparkSession, gzip_path: str, plain_path: str,
-                       reader=read_csv_text) -> DataFrame:
+                       reader=read_csv_text, rows: int | None = None) -> DataFrame:
     """Rows of the gzip copy when it reads completely, else of the plain copy.
 
     ``source_file`` names the copy used. The gzip copy is validated by a full
-    read; a missing or corrupt copy falls back, and no readable copy fails.
+    read; a missing, unfinished or corrupt copy, and one that doesn't hold ``rows``
+    rows, falls back, and no readable copy fails.
     """
     errors = []
     for path in (gzip_path, plain_path):
         try:
             df = reader(spark, path)
-            df.count()
+            found = df.count()
+            if not path_complete(spark, path) or rows not in (None, found):
+                raise ValueError(f"incomplete: {found} rows")
         except Exception as exc:  # unreadable, missing or truncated copy
             errors.append(f"{path}: {type(exc).__name__}")
             continue
@@ -120,7 +123,20 @@ def read_json(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def path_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark output folder was fully committed (has ``_SUCCESS``)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _located(spark, path)
     return bool(fs.exists(hpath))
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if there is no such folder."""
+    hpath, fs = _located(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def _located(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -20,6 +20,8 @@ order (for example a zero-padded sequence number).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,7 +80,8 @@ def ingest_module(spark: SparkSession, folder: str, columns: Sequence[str], pref
     def handle(batch: DataFrame, batch_id: int) -> None:
         cleaned = clean_module(batch, prefix, keys, order=ARRIVAL)
         stored = _stored(batch.sparkSession, table, batch_id, out_keys)
-        fresh = cleaned if stored is None else cleaned.join(stored, out_keys, "left_anti")
+        fresh = cleaned if stored is None else cleaned.join(
+            stored, reduce(and_, [cleaned[k].eqNullSafe(stored[k]) for k in out_keys]), "left_anti")
         _write_batch(fresh.drop(ARRIVAL), table, batch_id)
 
     query = (module_stream(spark, folder, columns, files_per_batch).writeStream
