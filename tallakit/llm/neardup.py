@@ -3,10 +3,14 @@
 1. Every text becomes the set of its word shingles, a SuperMinHash signature and band keys.
 2. Texts with equal sets are one class, whatever their number; one text stands for it.
 3. Classes that share a band key are candidates. In a shared bucket everyone is compared with a few
-   pivots, not with everyone. Buckets whose members are not yet in one group get more pivots in the
-   next pass, up to all members, so no link between groups is missed.
-4. Candidates that the signatures don't rule out are confirmed on the full shingle sets.
-5. Links are contracted to groups; the smallest id of a group names it.
+   pivots, not with everyone.
+4. Members of buckets that this leaves in several groups, such as texts around one common passage,
+   are dealt anew by their rarest shingles: two texts similar enough always share one of those. What
+   comes after it in the order of rareness bounds their similarity, which rules out texts that have
+   only a passage in common. These buckets get more pivots from pass to pass, up to all members, so
+   no link between groups is missed.
+5. Candidates that the signatures don't rule out are confirmed on the full shingle sets.
+6. Links are contracted to groups; the smallest id of a group names it.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ RANKS = ROWS * BANDS
 SLACK = 0.16
 #: Pivots expected per bucket in the first pass; each further pass has eight times as many.
 PIVOTS = 4
+#: Places of the table that counts shingles by their hash, a bound on its size.
+SLOTS = 1 << 20
 #: Shingles whose signatures are computed together, a bound on memory.
 CHUNK = 60_000
 
@@ -146,6 +152,59 @@ def confirmed(pairs: DataFrame, size: int, similarity: float) -> DataFrame:
     return pairs.mapInArrow(run, "a bigint, b bigint")
 
 
+def rarest(texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """``node, length, bucket, most``: the rarest shingles of every text, enough for similar texts to share one.
+
+    Sets at this similarity have all but a share of ``1 - similarity`` in common. So in any order of all
+    shingles, the first ones of both, one more than that share, overlap. The order here is by count.
+    If a shingle is the first that two sets share, they share no more than what either has from there on,
+    so a partner has at most ``most`` shingles.
+    """
+    percent = round(100 * similarity)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingles(text.as_py(), size) % np.uint64(SLOTS) for text in batch.column(1)]
+            slots, n = np.unique(np.concatenate(found or [np.empty(0, np.uint64)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int64)), pa.array(n.astype(np.int64))], ["slot", "n"])
+
+    counts = texts.mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(SLOTS, np.int64)
+    often[counts["slot"].to_numpy()] = counts["n"].to_numpy()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen, most = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            lengths = []
+            for text in batch.column(1):
+                own = shingles(text.as_py(), size)
+                enough = len(own) - (percent * len(own) + 99) // 100 + 1
+                chosen.append(own[np.lexsort((own, often[own % np.uint64(SLOTS)]))[:enough]])
+                most.append((100 + percent) * (len(own) - np.arange(enough)) // percent - len(own))
+                lengths.append(len(own))
+            times = [len(c) for c in chosen[1:]]
+            columns = (np.repeat(batch.column(0).to_numpy(), times), np.repeat(np.array(lengths, np.int64), times),
+                       np.concatenate(chosen).view(np.int64), np.concatenate(most))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "length", "bucket", "most"])
+
+    dealt = texts.mapInArrow(run, "node bigint, length bigint, bucket bigint, most bigint")
+    shortest = dealt.groupBy("bucket").agg(F.min("length").alias("least"))
+    return dealt.join(shortest, "bucket").where("most >= least").drop("least")
+
+
+def shared(members: DataFrame) -> DataFrame:
+    """The buckets with more than one member, with their ``size``."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return members.join(sizes, "bucket")
+
+
+def unsettled(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The buckets whose members are in several groups, with the group of each member."""
+    members = buckets.drop("group").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    split = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    return members.join(split.select("bucket"), "bucket")
+
+
 def grouped(links: DataFrame) -> DataFrame:
     """``node, group`` for every node of the links: union-find by contraction.
 
@@ -184,22 +243,25 @@ def near_duplicates(docs: DataFrame, *, similarity: float = SIMILARITY, shingle_
     members = stored(filled.select("doc_id", "node", "n_shingles", "set_key").join(classes, "set_key"), "text-classes")
     first = members.where("doc_id = first_id").select("doc_id", "set_key")
     heads = stored(filled.join(first, ["doc_id", "set_key"], "left_semi").dropDuplicates(["doc_id", "set_key"]).select(
-        "doc_id", "node", "bands", "sketch"), "class-signatures")
+        "doc_id", "node", F.col("n_shingles").alias("length"), "bands", "sketch"), "class-signatures")
 
-    exploded = heads.select("node", F.explode("bands").alias("bucket"))
-    shared = exploded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    buckets = stored(exploded.join(shared, "bucket"), "shared-buckets")
+    # sets of very different lengths can't be similar
+    longest = F.floor(100 * F.col("length") / round(100 * similarity)).alias("most")
+    exploded = heads.select("node", "length", F.explode("bands").alias("bucket"), longest)
+    buckets = stored(shared(exploded), "shared-buckets")
     nodes = buckets.select("node").distinct()
     texts = stored(heads.select("node", "doc_id", "sketch").join(nodes, "node", "left_semi"), "candidates")
     source = docs.select(F.col("doc_id").cast("long"), "text")
     bodies = stored(source.join(texts.select("node", "doc_id"), "doc_id").select("node", "text"), "candidate-texts")
-    links, groups, tested, pivots = None, None, 0, PIVOTS
+    links, groups, tested, pivots, by_band = None, None, 0, PIVOTS, True
     while not buckets.isEmpty():
         # node numbers are spread evenly, so this share of a bucket's members is about `pivots`
         place = (F.col("node") / 2.0**64 + 0.5) * F.col("size")
-        chosen = buckets.where((place >= tested) & (place < pivots)).select("bucket", F.col("node").alias("b"), *(
-            [F.col("group").alias("of_b")] if groups else []))
-        pairs = buckets.join(chosen, "bucket").where("group <> of_b" if groups else "node <> b")
+        chosen = buckets.where((place >= tested) & (place < pivots)).select(
+            "bucket", F.col("node").alias("b"), F.col("length").alias("length_b"), F.col("most").alias("most_b"),
+            *([F.col("group").alias("of_b")] if groups else []))
+        pairs = buckets.join(chosen, "bucket").where("length <= most_b AND length_b <= most").where(
+            "group <> of_b" if groups else "node <> b")
         pairs = pairs.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
         sides = [texts.select(F.col("node").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab"]
         candidates = stored(likely(pairs.join(sides[0], "a").join(sides[1], "b").select(
@@ -209,11 +271,14 @@ def near_duplicates(docs: DataFrame, *, similarity: float = SIMILARITY, shingle_
                           shingle_words, similarity)
         links = stored(fresh if links is None else links.union(fresh), "links")
         groups = grouped(links)
+        buckets = stored(unsettled(buckets.where(F.col("size") > pivots), groups), "open-buckets")
         tested, pivots = pivots, 8 * pivots
-        open_buckets = buckets.select("node", "bucket", "size").where(F.col("size") > tested).join(groups, "node", "left").withColumn(
-            "group", F.coalesce("group", "node"))
-        split = open_buckets.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-        buckets = stored(open_buckets.join(split.select("bucket"), "bucket"), "open-buckets")
+        if by_band and not buckets.isEmpty():
+            remaining = stored(bodies.join(buckets.select("node").distinct(), "node", "left_semi"), "open-texts")
+            again = stored(shared(rarest(remaining, shingle_words, similarity)), "rare-shingles")
+            buckets = stored(unsettled(again, groups), "open-buckets")
+            tested, pivots = 0, PIVOTS
+        by_band = False
 
     # texts with the same set share a class; linked classes share a group
     of_class = members.where("doc_id = first_id").select("first_id", "node").distinct()

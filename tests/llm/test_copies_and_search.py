@@ -43,6 +43,31 @@ def test_groups_equal_brute_force(spark, size):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(found.values())
 
 
+def test_a_shared_passage_links_only_texts_that_are_similar_enough(spark):
+    random.seed(9)
+    passage = " ".join(f"p{i}" for i in range(200))
+    texts = {k: passage + "".join(f" own{k}x{i}" for i in range(random.choice([10, 24, 30, 38, 60]))) for k in range(60)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in neardup.near_duplicates(docs).collect()}
+    assert found == plain_groups(texts, 5, 80)
+    assert 1 < len(set(found.values())) < len(texts)
+
+
+def test_similar_texts_share_one_of_their_rarest_shingles(spark):
+    random.seed(10)
+    base = [f"w{random.randrange(500)}" for _ in range(120)]
+    texts = {k: " ".join(f"e{k}" if random.random() < 0.05 else w for w in base) for k in range(40)}
+    rows = spark.createDataFrame(list(texts.items()), "node long, text string")
+    dealt = {}
+    for r in neardup.rarest(rows, 2, 0.8).collect():
+        dealt.setdefault(r.node, {})[r.bucket] = (r.length, r.most)
+    sets = {k: set(neardup.shingles(t, 2).tolist()) for k, t in texts.items()}
+    similar = [(a, b) for a in texts for b in texts if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert similar
+    for a, b in similar:
+        assert any(dealt[a][k][0] <= dealt[b][k][1] and dealt[b][k][0] <= dealt[a][k][1] for k in dealt[a].keys() & dealt[b].keys())
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(3)
     a = rng.integers(0, 2**63, 300).astype(np.uint64)
