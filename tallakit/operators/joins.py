@@ -1,9 +1,9 @@
 """Joins between survey modules and grains.
 
 Spark never matches null keys, so null-key rows of an outer join can only
-come out unmatched. Left in the join they all hash to one reducer; a module
+come out unmatched. Left as they are, they all hash to one reducer; a module
 where a third of the keys are blank would put a third of the rows in one
-task. ``outer_join`` sends them around the join instead.
+task. ``outer_join`` spreads them by a hash of the row instead.
 """
 
 from __future__ import annotations
@@ -14,26 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _any_null(keys: Sequence[str]):
-    cond = F.lit(False)
+def _spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_spread``: 0 for rows with all keys, a hash of the row for the others."""
+    complete = F.lit(True)
     for k in keys:
-        cond = cond | F.col(k).isNull()
-    return cond
+        complete = complete & F.col(k).isNotNull()
+    return df.withColumn("_spread", F.when(complete, F.lit(0).cast("long")).otherwise(F.xxhash64(*df.columns)))
 
 
 def outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "full") -> DataFrame:
-    """``left``/``full`` outer equi-join by name (keys coalesced) with null keys kept apart."""
+    """``left``/``full`` outer equi-join by name (keys coalesced); rows with a null key match nothing."""
     keys = list(keys)
     if how not in ("left", "full"):
         raise ValueError(f"unsupported outer join: {how}")
-    matched = left.filter(~_any_null(keys)).join(right.filter(~_any_null(keys)), keys, how)
-    parts = [matched, left.filter(_any_null(keys))]
-    if how == "full":
-        parts.append(right.filter(_any_null(keys)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out.select(*matched.columns)
+    return _spread(left, keys).join(_spread(right, keys), [*keys, "_spread"], how).drop("_spread")
 
 
 def left_join_fold(base: DataFrame, modules: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
