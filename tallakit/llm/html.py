@@ -24,6 +24,8 @@ from tallakit.llm.common import stored
 #: A block is template if it stays the same in at least this share of a host's page pairs.
 CONSTANT_SHARE = 0.5
 MIN_PAIRS = 4
+#: Pages of a host that are aligned in one task, about; larger hosts are split.
+GROUP_PAGES = 300
 #: Children are aligned by the best matching up to this many pairs of them, else in order.
 ALIGNED_PAIRS = 2500
 
@@ -161,29 +163,61 @@ def blocks(node: Node, template: frozenset[int] = frozenset()) -> Iterator[str]:
             yield from blocks(child, template)
 
 
+def outline(node: Node, depth: int = 0) -> Iterator[str]:
+    """A line per node of the tree: depth, key of its text (else 0) and label."""
+    yield f"{depth} {block_key(node.text) if node.text else 0} {node.label}"
+    for child in node.children:
+        yield from outline(child, depth + 1)
+
+
+def outlined(lines: str) -> Node:
+    """The tree of an outline, with the keys of texts in place of the texts."""
+    path: list[Node] = []
+    for line in lines.split("\n"):
+        depth, key, label = line.split(" ")
+        node = Node(label, text="" if key == "0" else key)
+        del path[int(depth):]
+        if path:
+            path[-1].children.append(node)
+        path.append(node)
+    return path[0]
+
+
 def host_templates(pages: DataFrame) -> DataFrame:
     """``host, template``: keys of the blocks that stay the same from page to page.
 
-    Every task aligns each page with the one before it of the same host. Pages with equal main parts
-    are copies and say nothing about the template. Only repeated blocks leave a task.
+    The pages of a host are brought together as outlines, those of a large host in groups, and each
+    is aligned with the one before it. Pages with equal main parts are copies, which say nothing about
+    the template: one of them is kept. Groups and order follow from the texts alone, so the templates
+    don't depend on how the table is stored.
     """
+    def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [main_part(parse(html)) for html in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), pa.array([block_key("\n".join(blocks(part))) for part in parts], pa.int64()),
+                pa.array(["\n".join(outline(part)) for part in parts], pa.string())], ["host", "content", "outline"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before: dict[str, tuple[Node, list[str]]] = {}
-        same: Counter[tuple[str, int]] = Counter()
+        group, last = None, Node("")
         for batch in batches:
-            for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                part = main_part(parse(html))
-                texts = list(blocks(part))
-                last, last_texts = before.get(host, (part, texts))
-                if last_texts != texts:
+            same: Counter[tuple[str, int]] = Counter()
+            for host, part, lines in zip(*(column.to_pylist() for column in batch.columns)):
+                page = outlined(lines)
+                if group == (host, part):
                     same[host, 0] += 1
-                    if not set(texts).isdisjoint(last_texts):
-                        same.update({(host, block_key(a.text)) for a, b in match(last, part)[1] if a.text and a.text == b.text})
-                before[host] = part, texts
-        yield pa.RecordBatch.from_arrays([pa.array([h for h, _ in same], pa.string()), pa.array([k for _, k in same], pa.int64()),
-                                          pa.array(list(same.values()), pa.int64())], ["host", "block", "n"])
-
-    counts = pages.where("host IS NOT NULL").select("host", "html").mapInArrow(run, "host string, block bigint, n bigint")
+                    same.update({(host, int(a.text)) for a, b in match(last, page)[1] if a.text and a.text == b.text})
+                group, last = (host, part), page
+            yield pa.RecordBatch.from_arrays([pa.array([h for h, _ in same], pa.string()), pa.array([k for _, k in same], pa.int64()),
+                                              pa.array(list(same.values()), pa.int64())], ["host", "block", "n"])
+
+    found = pages.where("host IS NOT NULL").select("host", "html").mapInArrow(outlines, "host string, content bigint, outline string")
+    distinct = stored(found.groupBy("host", "content").agg(F.min("outline").alias("outline")), "page-outlines")
+    groups = distinct.groupBy("host").agg(F.ceil(F.count("*") / GROUP_PAGES).alias("groups"))
+    dealt = distinct.join(stored(groups.where("groups > 1"), "large-hosts"), "host", "left").select(
+        "host", F.expr("pmod(content, coalesce(groups, 1))").alias("part"), "content", "outline")
+    together = dealt.repartition("host", "part").sortWithinPartitions("host", "part", "content")
+    counts = together.select("host", "part", "outline").mapInArrow(run, "host string, block bigint, n bigint")
     counts = counts.groupBy("host", "block").agg(F.sum("n").alias("n"))
     pairs = counts.where("block = 0").select("host", F.col("n").alias("pairs"))
     constant = counts.where("block <> 0").join(pairs, "host").where((F.col("pairs") >= MIN_PAIRS) & (F.col("n") >= CONSTANT_SHARE * F.col("pairs")))
