@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallakit.llm.common import stored, words
+from tallakit.llm.common import stored, whole_row, words
 
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5
@@ -293,6 +293,18 @@ def near_duplicates(docs: DataFrame, *, similarity: float = SIMILARITY, shingle_
 
 
 def without_copies(docs: DataFrame, **options) -> DataFrame:
-    """The documents less all but one of every near-duplicate group: the one with the smallest id stays."""
-    extra = near_duplicates(docs, **options).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """One document of every near-duplicate group: the one with the smallest id, without an id only if none has one.
+
+    A document is known by its id and text together. So rows that repeat both are one document, rows that
+    share only the id are several, and rows without an id are grouped like all others.
+    """
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), whole_row(docs))
+    ids = stored(keyed.groupBy("key").agg(F.min("row.doc_id").alias("id"), F.count("*").alias("n")), "document-keys")
+    # only rows that repeat are brought together
+    repeated = ids.where("n > 1").select("key")
+    once = keyed.join(repeated, "key", "left_anti").union(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    groups = near_duplicates(once.select(F.col("key").alias("doc_id"), "row.text"), **options)
+    order = F.struct(F.col("id").isNull().alias("without"), "id", "key")
+    first = groups.withColumnRenamed("doc_id", "key").join(ids, "key").groupBy("component_id").agg(F.min(order).alias("first"))
+    extra = stored(ids.select("key").join(first.select("first.key"), "key", "left_anti"), "copies")
+    return once.join(extra, "key", "left_anti").select("row.*")

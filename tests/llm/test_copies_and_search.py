@@ -43,6 +43,14 @@ def test_groups_equal_brute_force(spark, size):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(found.values())
 
 
+def test_one_row_of_every_group_stays(spark):
+    one, two = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    near = one + " more"
+    rows = [(1, one), (1, one), (2, near), (None, one), (3, ""), (3, ""), (4, ""), (None, two), (None, two), (None, two + " more"), (1, "another text")]
+    kept = neardup.without_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text[:2]) for r in kept) == [(0, "b0"), (1, "a0"), (1, "an"), (3, ""), (4, "")]
+
+
 def test_a_shared_passage_links_only_texts_that_are_similar_enough(spark):
     random.seed(9)
     passage = " ".join(f"p{i}" for i in range(200))
