@@ -18,7 +18,8 @@ from tallakit.llm.common import bound, whole_row
 #: Kind, pattern, and the group whose length must reach the minimum.
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PATTERNS = (("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]{16,}", 0, 20), ("hex", "[0-9a-f]{24,}", 0, 24))
-CANDIDATE = r"(?<![A-Za-z0-9+/_=.@-])[A-Za-z0-9+/_-]{20,}(?![A-Za-z0-9+/_.@-])"
+#: Whatever stands beside it: keys follow "=" and "." and precede "@".
+CANDIDATE = "[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 
 #: Encodings: what their strings look like, their alphabet, and the class of each of its characters.
@@ -80,16 +81,24 @@ def encoding(value: Column) -> Column:
 
 
 def measured(value: Column, code: Column) -> Column:
-    """What the tests need: length, squared symbol counts, class changes and products of neighbours."""
+    """What the tests need: length, squared symbol counts, class changes and products of neighbours.
+
+    ``inner`` leaves out the changes at separators, which paths and compound names are full of.
+    """
     pairs = F.sequence(F.lit(0), F.length(value) - 2)
     counts = F.transform(F.split(code.alphabet, ""), lambda a: F.length(value) - F.length(F.replace(value, a, F.lit(""))))
     squares = F.aggregate(counts, F.lit(0.0), lambda total, c: total + c * c)
-    changes = bound(F.split(F.call_function("translate", value, code.alphabet, code.classes), ""),
-                    lambda k: F.size(F.filter(pairs, lambda i: F.get(k, i) != F.get(k, i + 1))))
+    classes = F.call_function("translate", value, code.alphabet, code.classes)
+
+    def changed(k: Column) -> Column:
+        return F.filter(pairs, lambda i: F.get(k, i) != F.get(k, i + 1))
+
+    changes = bound(F.split(classes, ""), lambda k: F.size(changed(k)))
+    inner = bound(F.split(classes, ""), lambda k: F.size(F.filter(changed(k), lambda i: (F.get(k, i) != "s") & (F.get(k, i + 1) != "s"))))
     ranks = F.transform(F.split(value, ""), lambda c: F.call_function("instr", code.alphabet, c) - (code.size + 1) / 2)
     products = bound(ranks, lambda v: F.aggregate(pairs, F.lit(0.0), lambda total, i: total + F.get(v, i) * F.get(v, i + 1)))
     return F.struct(F.length(value).cast("double").alias("length"), squares.alias("squares"),
-                    changes.cast("double").alias("changes"), products.alias("products"))
+                    changes.cast("double").alias("changes"), inner.cast("double").alias("inner"), products.alias("products"))
 
 
 def battery(m: Column, code: Column) -> Column:
@@ -104,12 +113,12 @@ def battery(m: Column, code: Column) -> Column:
 
 
 def ordinary(m: Column) -> Column:
-    """Bound on the chance that ordinary writing changes class as often: smaller for longer strings."""
+    """Bound on the chance that ordinary writing changes class as often between separators: smaller for longer strings."""
     def chance(rate: Column) -> Column:
         excess = rate * F.log(rate / CLASS_CHANGE) + (1 - rate) * F.log((1 - rate) / (1 - CLASS_CHANGE))
         return F.when(rate <= CLASS_CHANGE, 1.0).otherwise(F.exp((1 - m.length) * excess))
 
-    return bound(F.least(m.changes / (m.length - 1), F.lit(1 - 1e-9)), chance)
+    return bound(F.least(m.inner / (m.length - 1), F.lit(1 - 1e-9)), chance)
 
 
 def random_strings(text: Column, known: Column) -> Column:

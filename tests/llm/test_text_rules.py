@@ -46,6 +46,19 @@ def test_random_strings_are_found_and_words_are_not(spark):
     assert not found[100] and not found[101]
 
 
+def test_random_strings_are_found_whatever_stands_beside_them(spark):
+    # Keys, names and addresses are made up for the test.
+    key = "Zk3vQ9xT7mB2nL5wR8yP1cD6hJ4sF0gA"
+    places = ["SIGNING_KEY={}", "AWS_SECRET_ACCESS_KEY={}", "https://a.example/x?sig={}", "the key is {}.", "postgres://u:{}@db", "part.{}.part"]
+    ordinary = ["https://docs.example.com/reference/configuration/environment-variables.html", "first.last-name-of-someone@mail.example.com",
+                "MAXIMUM_NUMBER_OF_CONNECTIONS=some_default_configuration_name", "org.example.AbstractSingletonProxyFactoryBean.java",
+                "/usr/local/lib/python3.12/site-packages/example_package/__init__.py", "https://a.example/2024/05/12/some-long-article.html"]
+    rows = [(k, t.format(key)) for k, t in enumerate(places + ordinary)]
+    found = {r.doc_id: [r.text[s.start:s.end] for s in r.spans] for r in secrets.find_secrets(
+        spark.createDataFrame(rows, "doc_id long, text string")).select("row.*", "spans").collect()}
+    assert found == {k: [key] if k < len(places) else [] for k, _ in rows}
+
+
 def test_redaction_keeps_columns_and_leaves_no_secret(docs):
     clean = secrets.redact(docs)
     assert clean.columns == docs.columns and clean.count() == docs.count()
