@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallakit.llm import html, language, mixing, neardup, packing, quality, scoring, secrets, topk, toxicity
+from tallakit.llm import audit, html, language, mixing, neardup, negatives, packing, passages, quality, scoring, secrets, topk, toxicity
 from tallakit.llm.common import documents, remainder_of_id
 from tallakit.sources.tables import read_table
 
@@ -93,3 +93,25 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels", position=False).where(~held_out)
     scored = toxicity.score(docs, toxicity.learn(toxicity.labelled_documents(docs, labels)))
     return scored.withColumn("held_out", held_out).withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes from every source, at every step of every order."""
+    docs = documents(spark, data_dir, "doc_id", "text", "source")
+    return audit.filter_audit(docs, read_table(spark, data_dir, "labels", position=False))
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector for each of its five positives.
+
+    Every seventh label is moved on by one first, so that training meets some wrong labels.
+    """
+    vectors = read_table(spark, data_dir, "embeddings", position=False)
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that every document loses because 35 words around them recur, with a digest of what is left."""
+    left = passages.without_repeats(documents(spark, data_dir, "doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
