@@ -159,35 +159,22 @@ def clf_weighted_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def clf_knn_approx(spark: SparkSession, data_dir: str, bucket_length: float = 2.0, tables: int = 10,
+def clf_knn_approx(spark: SparkSession, data_dir: str, leaf_rows: int = 512, probes: int = 12,
                    measure_recall: bool = False) -> DataFrame:
-    """Neighbour vote from locality-sensitive hashing.
+    """Neighbour vote from an approximate search.
 
-    Candidates are training rows sharing a random-projection bucket with the
-    test row in any of ``tables`` hash tables; the five nearest of them vote.
-    ``measure_recall`` also runs the exact search, which costs more than the
-    vote; without it ``recall_at_5`` is null.
+    Training rows are held in leaves of about ``leaf_rows`` rows; a test row is compared with the
+    ``probes`` leaves nearest to it, and the five nearest rows found vote. ``measure_recall`` also runs
+    the exact search; without it ``recall_at_5`` is null.
     """
-    from pyspark.ml.feature import BucketedRandomProjectionLSH
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.sql import Window
-
     train, test, _ = train_test(spark, data_dir)
-    tv = train.withColumn("fv", array_to_vector("features"))
-    qv = test.withColumn("fv", array_to_vector("features"))
-    lsh = BucketedRandomProjectionLSH(inputCol="fv", outputCol="h", bucketLength=bucket_length,
-                                      numHashTables=tables, seed=clf.SEED).fit(tv)
-    pairs = lsh.approxSimilarityJoin(qv, tv, float("inf"), distCol="d").select(
-        F.col("datasetA.LLAVE_NINIO").alias("q_key"), F.col("datasetB.LLAVE_NINIO").alias("ref_key"),
-        F.col("datasetB.label").alias("nlabel"), "d")
-    top = pairs.withColumn("r", F.row_number().over(
-        Window.partitionBy("q_key").orderBy("d", "ref_key"))).filter(F.col("r") <= 5)
+    top = neighbours_of_rows(test, train, 5, leaf_rows=leaf_rows, probes=probes)
     recall = F.lit(None).cast("double")
     if measure_recall:
         exact = neighbours_of_rows(test, train, 5, carry=()).select("q_key", "ref_key", F.lit(1).alias("_hit"))
         top = top.join(exact, ["q_key", "ref_key"], "left")
         recall = F.count("_hit") / F.lit(5.0)
-    votes = top.groupBy("q_key").agg(F.avg("nlabel").cast("double").alias("probability"), recall.alias("recall_at_5"))
+    votes = top.groupBy("q_key").agg(F.avg("label").cast("double").alias("probability"), recall.alias("recall_at_5"))
     out = test.select(KEY, "label").join(votes.withColumnRenamed("q_key", KEY), KEY, "left")
     return out.select(KEY, "label", "probability",
                       (F.col("probability") >= 0.5).cast("int").alias("prediction"), "recall_at_5")
