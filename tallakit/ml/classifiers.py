@@ -5,20 +5,23 @@ scored rows gain ``probability`` (of label 1). Spark ML estimators do the
 fitting where Spark has the model. Linear discriminant analysis is fitted
 from per-partition sums of outer products (map-side combine, then one
 small reduce), the RBF-kernel SVM uses random Fourier features with a
-linear SVM and a logistic calibration of its margin, and the neighbour vote
-uses the exact grid search of :mod:`tallakit.ml.neighbours`.
+linear SVM and a logistic calibration of its margin, the neighbour vote uses
+the exact search of :mod:`tallakit.ml.neighbours`, and boosted trees are those
+of :mod:`tallakit.ml.boosting`.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    GBTClassifier,
     LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassifier,
@@ -27,9 +30,11 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tallakit.ml.boosting import Boosting, Trees, bin_edges, grow_all, summarize
 from tallakit.ml.neighbours import neighbours_of_rows
 
 SEED = 42
@@ -145,11 +150,42 @@ def random_forest(trees: int = 100, depth: int = 16) -> SparkMLClassifier:
         bootstrap=True, seed=SEED), "balanced_weight")
 
 
+class BoostedClassifier(Classifier):
+    """Gradient-boosted trees, grown on counts of the training rows per combination of feature bins."""
+
+    def __init__(self, name: str, params: Boosting, weights: str | None = None):
+        self.name, self.params, self.weights = name, params, weights
+        self.trees: Trees | None = None
+
+    def fit(self, train: DataFrame) -> "BoostedClassifier":
+        params = self.params
+        if self.weights is not None:
+            w0, w1, pos = balanced_weights(train)
+            params = replace(params, weights=(1.0, pos) if self.weights == "pos_weight" else (w0, w1))
+        summary = summarize(train, bin_edges(train))
+        grown = grow_all(train.sparkSession, [summary], [(0, params)], lambda _, trees: {"model": trees.to_bytes()}, "model binary")
+        self.trees = Trees.from_bytes(bytes(grown.first()["model"]))
+        return self
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        trees, at = self.trees, rows.columns.index("features")
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                values = batch.column(at).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+                yield batch.append_column("probability", pa.array(trees.probabilities(values)))
+
+        return rows.mapInArrow(run, StructType([*rows.schema, StructField("probability", DoubleType())]))
+
+    def save(self, path: str) -> None:
+        spark = SparkSession.active()
+        spark.createDataFrame([(self.name, bytearray(self.trees.to_bytes()))], "name string, model binary").coalesce(1).write.mode(
+            "overwrite").parquet(path)
+
+
 def gbt(trees: int = 100, learning_rate: float = 0.1, depth: int = 3, subsample: float = 1.0,
-        weights: str | None = None, name: str = "gbt") -> SparkMLClassifier:
-    return SparkMLClassifier(name, GBTClassifier(
-        maxIter=trees, stepSize=learning_rate, maxDepth=depth, subsamplingRate=subsample,
-        lossType="logistic", maxBins=64, seed=SEED, checkpointInterval=10), weights)
+        weights: str | None = None, name: str = "gbt") -> BoostedClassifier:
+    return BoostedClassifier(name, Boosting(trees, learning_rate, depth, subsample), weights)
 
 
 # Three weighted boosting presets: (trees, learning rate, depth, subsample, weighting).
@@ -160,7 +196,7 @@ WEIGHTED_GBT_PRESETS = {
 }
 
 
-def weighted_gbt(preset: str) -> SparkMLClassifier:
+def weighted_gbt(preset: str) -> BoostedClassifier:
     trees, lr, depth, sub, weights = WEIGHTED_GBT_PRESETS[preset]
     return gbt(trees, lr, depth, sub, weights, name=f"weighted_gbt_{preset}")
 
@@ -311,7 +347,7 @@ ENTRANTS = ("logistic", "lda", "svm", "knn", "gaussian_nb", "decision_tree", "ra
             "weighted_gbt_preset_a", "weighted_gbt_preset_b", "weighted_gbt_preset_c", "mlp")
 
 
-def save_bundle(spark, model: SparkMLClassifier, encoder_json: str, metadata: dict, path: str) -> None:
+def save_bundle(spark, model: BoostedClassifier, encoder_json: str, metadata: dict, path: str) -> None:
     """Model, feature encoder and metadata side by side under ``path``."""
     model.save(f"{path}/model")
     write_text(spark, f"{path}/encoder.json", encoder_json)
@@ -327,7 +363,8 @@ def read_text(spark, path: str) -> str:
     return "\n".join(r["value"] for r in spark.read.text(path).collect())
 
 
-def load_gbt(path: str):
-    from pyspark.ml.classification import GBTClassificationModel
-
-    return GBTClassificationModel.load(f"{path}/model")
+def load_gbt(spark, path: str) -> BoostedClassifier:
+    saved = spark.read.parquet(f"{path}/model").first()
+    model = BoostedClassifier(saved["name"], Boosting())
+    model.trees = Trees.from_bytes(bytes(saved["model"]))
+    return model

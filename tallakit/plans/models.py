@@ -9,8 +9,10 @@ Encoders, weights and oversampling are fitted on training rows only.
 from __future__ import annotations
 
 import json
+import statistics
 import time
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +20,12 @@ from pyspark.sql import functions as F
 from tallakit import spec
 from tallakit.ml import classifiers as clf
 from tallakit.ml import evaluate as ev
+from tallakit.ml.boosting import Boosting, Trees, bin_edges, grow_all, summarize
 from tallakit.ml.neighbours import neighbours_of_rows
 from tallakit.ml.prepare import KEY, FeatureEncoder, class_weights, encode, stratified_split
 from tallakit.ml.smote import smote
 from tallakit.plans import analytic, publish
-from tallakit.session import work_dir
+from tallakit.session import WORK_DIR_CONF, shared_dir, work_dir
 from tallakit.sources.csv import path_complete, path_exists
 
 def split_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,7 +323,7 @@ def bundle_dir(spark: SparkSession, data_dir: str) -> str:
 
 def load_bundle(spark: SparkSession, path: str):
     """(model, encoder, threshold): threshold 0.5 when no metadata was saved."""
-    model = clf.load_gbt(path)
+    model = clf.load_gbt(spark, path)
     encoder = FeatureEncoder.from_json(clf.read_text(spark, f"{path}/encoder.json"))
     threshold = 0.5
     if path_exists(spark, f"{path}/metadata.json"):
@@ -330,14 +333,9 @@ def load_bundle(spark: SparkSession, path: str):
 
 def score_rows(model, encoder: FeatureEncoder, threshold: float, rows: DataFrame) -> DataFrame:
     """Probability, label at the threshold and risk band of analytic-shaped rows."""
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-
-    feats = rows.select(KEY, array_to_vector(encoder.features()).alias("fv"))
-    m = model.copy().setFeaturesCol("fv").setProbabilityCol("_p").setRawPredictionCol("_r").setPredictionCol("_y")
-    p = vector_to_array(F.col("_p"))[1]
-    out = m.transform(feats).select(KEY, p.alias("probability"))
-    return out.select(KEY, "probability", (F.col("probability") >= F.lit(threshold)).cast("int").alias("prediction"),
-                      ev.risk_band("probability", threshold).alias("risk_band"))
+    scored = model.score(rows.select(KEY, encoder.features().alias("features")))
+    return scored.select(KEY, "probability", (F.col("probability") >= F.lit(threshold)).cast("int").alias("prediction"),
+                         ev.risk_band("probability", threshold).alias("risk_band"))
 
 
 def batch_score(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -362,6 +360,7 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     clf.save_bundle(spark, model, encoder.to_json(), {"name": "gbt", "f1_test": f1,
                                                       "optimal_threshold": threshold}, target)
     fresh = spark.newSession()
+    fresh.conf.set(WORK_DIR_CONF, shared_dir(spark))
     reloaded, enc2, t2 = load_bundle(fresh, target)
     rows = split_table(fresh, data_dir).filter(F.col("split") == "test")
     again = score_rows(reloaded, enc2, t2, rows).select(KEY, F.col("probability").alias("probability_reloaded"))
@@ -376,8 +375,6 @@ SEARCH_RESULT = "busqueda_gbt.parquet"
 
 def search_draws(n: int = 25, seed: int = 42) -> list[dict]:
     """Seeded parameter draws: trees in [100, 799], rate in [0.01, 0.21], depth in [3, 9], subsample in [0.7, 1]."""
-    import numpy as np
-
     rng = np.random.default_rng(seed)
     return [{"draw": i, "n_trees": int(rng.integers(100, 800)), "learning_rate": float(rng.uniform(0.01, 0.21)),
              "max_depth": int(rng.integers(3, 10)), "subsample": float(rng.uniform(0.7, 1.0))}
@@ -393,38 +390,36 @@ def stratified_folds(train: DataFrame, folds: int = 3, seed: int = 42) -> DataFr
     return ranked.withColumn("fold", ((F.col("_fr") - 1) % F.lit(folds)).cast("int")).drop("_fr")
 
 
-def _fold_f1(rows: DataFrame, fold: int, params: dict) -> float:
-    fit_rows = rows.filter(F.col("fold") != fold)
-    held = rows.filter(F.col("fold") == fold)
-    encoder = FeatureEncoder().fit(fit_rows)
-    train = smote(encode(fit_rows, encoder))
-    model = clf.gbt(params["n_trees"], params["learning_rate"], params["max_depth"], params["subsample"]).fit(train)
-    pred = _predictions(model, encode(held, encoder))
-    return float(ev.binary_metrics(pred).first()["f1"])
-
-
-def random_search_cv(spark: SparkSession, data_dir: str, draws: int = 25, folds: int = 3, seed: int = 42,
-                     parallelism: int = 4) -> DataFrame:
+def random_search_cv(spark: SparkSession, data_dir: str, draws: int = 25, folds: int = 3, seed: int = 42) -> DataFrame:
     """Boosting tuned by seeded random draws and stratified folds on F1; the best draw is refitted.
 
-    Encoder and SMOTE are fitted inside each fold on the other folds only.
-    Fits run as concurrent Spark jobs; every boosting run checkpoints its
-    lineage every ten trees.
+    Encoder and SMOTE are fitted for each fold on the other folds only. These rows and the held-out ones
+    are counted once per combination of feature bins; then all draws and folds are grown at once, a task each.
     """
-    import statistics
-    from concurrent.futures import ThreadPoolExecutor
-
     rows = stratified_folds(split_table(spark, data_dir).filter(F.col("split") == "train"), folds, seed)
     path = f"{work_dir(spark, 'search')}/folds.parquet"
-    rows.write.mode("overwrite").parquet(path)
-    rows = spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
+    rows.write.parquet(path)
+    rows = spark.read.parquet(path)
+    fitted, held_out = [], []
+    for fold in range(folds):
+        others = rows.filter(F.col("fold") != fold)
+        encoder = FeatureEncoder().fit(others)
+        grown = smote(encode(others, encoder)).persist(StorageLevel.MEMORY_AND_DISK)
+        edges = bin_edges(grown)
+        fitted.append(summarize(grown, edges))
+        held_out.append(summarize(encode(rows.filter(F.col("fold") == fold), encoder), edges))
+        grown.unpersist()
     grid = search_draws(draws, seed)
-    tasks = [(d, f) for d in grid for f in range(folds)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        scores = list(pool.map(lambda t: _fold_f1(rows, t[1], t[0]), tasks))
-    by_draw: dict[int, list[float]] = {}
-    for (d, _), s in zip(tasks, scores):
-        by_draw.setdefault(d["draw"], []).append(s)
+    wanted = [(fold, Boosting(d["n_trees"], d["learning_rate"], d["max_depth"], d["subsample"])) for d in grid for fold in range(folds)]
+
+    def f1(number: int, trees: Trees) -> dict:
+        held = held_out[wanted[number][0]]
+        (_, fp), (fn, tp) = (np.bincount(trees.margins(held.bins) >= 0, held.counts[:, label], 2) for label in (0, 1))
+        return {"draw": grid[number // folds]["draw"], "f1": float(2 * tp / (2 * tp + fp + fn)) if tp else 0.0}
+
+    scores = grow_all(spark, fitted, wanted, f1, "draw bigint, f1 double").groupBy("draw").agg(
+        F.sort_array(F.collect_list("f1")).alias("f1")).collect()
+    by_draw = {r["draw"]: r["f1"] for r in scores}
     table = [(d["draw"], d["n_trees"], d["learning_rate"], d["max_depth"], d["subsample"],
               statistics.fmean(by_draw[d["draw"]]), statistics.pstdev(by_draw[d["draw"]])) for d in grid]
     table.sort(key=lambda r: (-r[5], r[0]))
@@ -435,7 +430,6 @@ def random_search_cv(spark: SparkSession, data_dir: str, draws: int = 25, folds:
     best = ranked[0]
     final_model_fit(spark, data_dir, {"n_trees": best[1], "learning_rate": best[2], "max_depth": best[3],
                                       "subsample": best[4]})
-    rows.unpersist()
     return result
 
 
