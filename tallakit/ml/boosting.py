@@ -10,8 +10,9 @@ number of rows, so many models can be grown at once, each in a task of its own.
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -119,7 +120,7 @@ class Trees:
             return Trees(edges, float(saved["start"]), saved["feature"], saved["cut"], saved["value"])
 
 
-def _up_to(sums: np.ndarray, of_bin: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sums_up_to(sums: np.ndarray, of_bin: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per node and bin, the sum over the feature's bins up to it; and per node, the sum over all of them."""
     total = sums[:, :sizes[0]].sum(1, keepdims=True)
     return sums.cumsum(1) - total * of_bin, total
@@ -147,7 +148,7 @@ def grow(summary: Summary, params: Boosting, seed: int = 42) -> Trees:
         for level in range(params.depth):
             nodes, first = 1 << level, (1 << level) - 1
             at = ((node - first)[:, None] * len(of_bin) + place).ravel()
-            (left_r, all_r), (left_w, all_w) = (_up_to(np.bincount(at, np.repeat(x, width), nodes * len(of_bin)).reshape(nodes, -1), of_bin, sizes)
+            (left_r, all_r), (left_w, all_w) = (sums_up_to(np.bincount(at, np.repeat(x, width), nodes * len(of_bin)).reshape(nodes, -1), of_bin, sizes)
                                                 for x in (residual, weight))
             right_r, right_w, least = all_r - left_r, all_w - left_w, 1e-7 * all_w
             possible = (left_w > least) & (right_w > least)
@@ -167,17 +168,25 @@ def grow(summary: Summary, params: Boosting, seed: int = 42) -> Trees:
     return model
 
 
+def in_tasks(spark: SparkSession, shared, count: int, body: Callable[[Any, int], dict], schema: str) -> DataFrame:
+    """A row per number below ``count``: ``body(shared, number)``, each in a task of its own."""
+    sent = spark.sparkContext.broadcast(shared)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch.column(0).to_pylist():
+                yield pa.RecordBatch.from_pylist([body(sent.value, number)])
+
+    return spark.range(0, count, 1, count).mapInArrow(run, schema)
+
+
 def grow_all(spark: SparkSession, summaries: Sequence[Summary], wanted: Sequence[tuple[int, Boosting]], finish, schema: str) -> DataFrame:
     """Grow one model per task: ``wanted`` pairs the number of a summary with parameters.
 
     Returns a row per model, ``finish(number in wanted, trees)``.
     """
-    shared = spark.sparkContext.broadcast(list(summaries))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in batch.column(0).to_pylist():
-                source, params = wanted[number]
-                yield pa.RecordBatch.from_pylist([finish(number, grow(shared.value[source], params))])
+    def body(shared: list[Summary], number: int) -> dict:
+        source, params = wanted[number]
+        return finish(number, grow(shared[source], params))
 
-    return spark.range(0, len(wanted), 1, len(wanted)).mapInArrow(run, schema)
+    return in_tasks(spark, list(summaries), len(wanted), body, schema)

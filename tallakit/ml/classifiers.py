@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import replace
 
@@ -21,7 +22,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import (
-    DecisionTreeClassifier,
     LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassifier,
@@ -34,8 +34,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tallakit.ml.boosting import Boosting, Trees, bin_edges, grow_all, summarize
+from tallakit.ml.boosting import Boosting, Trees, bin_edges, grow_all, in_tasks, summarize
 from tallakit.ml.neighbours import neighbours_of_rows
+from tallakit.ml.tree import pruned_tree
 
 SEED = 42
 FEATURES_VECTOR = "fv"
@@ -62,6 +63,28 @@ def dot(features: Column, weights: list[float]) -> Column:
     return F.aggregate(F.zip_with(features, lit, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
 
 
+def scored_by(model, rows: DataFrame) -> DataFrame:
+    """Rows with the ``probability`` that a model of trees gives to their features."""
+    at = rows.columns.index("features")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                values = batch.column(at).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+                yield batch.append_column("probability", pa.array(model.probabilities(values)))
+
+    return rows.mapInArrow(run, StructType([*rows.schema, StructField("probability", DoubleType())]))
+
+
+#: Iterative fits pass over the rows hundreds of times; smaller partitions would cost more than they hold.
+ROWS_PER_PARTITION = 50_000
+
+
+def for_iterations(train: DataFrame) -> DataFrame:
+    """Training rows in no more partitions than their number asks for."""
+    return train.coalesce(max(1, train.count() // ROWS_PER_PARTITION))
+
+
 class Classifier:
     """A fitted or unfitted stunting model."""
 
@@ -98,7 +121,7 @@ class SparkMLClassifier(Classifier):
         est = self.estimator.copy().setFeaturesCol(FEATURES_VECTOR).setLabelCol("label")
         if self.weights is not None:
             est = est.setWeightCol("w")
-        self.model = est.fit(self._train_frame(train).withColumn("label", F.col("label").cast("double")))
+        self.model = est.fit(self._train_frame(for_iterations(train)).withColumn("label", F.col("label").cast("double")))
         return self
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -139,9 +162,25 @@ def gaussian_nb() -> SparkMLClassifier:
     return SparkMLClassifier("gaussian_nb", NaiveBayes(modelType="gaussian"))
 
 
-def decision_tree() -> SparkMLClassifier:
-    return SparkMLClassifier("decision_tree", DecisionTreeClassifier(
-        impurity="gini", maxDepth=30, maxBins=64, minInstancesPerNode=1, seed=SEED), "balanced_weight")
+class TreeClassifier(Classifier):
+    """Class-weighted decision tree up to 30 levels deep, pruned at the price chosen on three folds."""
+
+    name = "decision_tree"
+
+    def __init__(self, depth: int = 30, folds: int = 3):
+        self.depth, self.folds = depth, folds
+
+    def fit(self, train: DataFrame) -> "TreeClassifier":
+        w0, w1, _ = balanced_weights(train)
+        depth, edges = self.depth, bin_edges(train)
+        fold = F.pmod(F.xxhash64("features", "label"), F.lit(self.folds))
+        summaries = [summarize(train.filter(fold == k), edges) for k in range(self.folds)]
+        grown = in_tasks(train.sparkSession, summaries, 1, lambda parts, _: {"tree": pickle.dumps(pruned_tree(parts, (w0, w1), depth))}, "tree binary")
+        self.tree = pickle.loads(bytes(grown.first()["tree"]))
+        return self
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        return scored_by(self.tree, rows)
 
 
 def random_forest(trees: int = 100, depth: int = 16) -> SparkMLClassifier:
@@ -168,14 +207,7 @@ class BoostedClassifier(Classifier):
         return self
 
     def score(self, rows: DataFrame) -> DataFrame:
-        trees, at = self.trees, rows.columns.index("features")
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                values = batch.column(at).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
-                yield batch.append_column("probability", pa.array(trees.probabilities(values)))
-
-        return rows.mapInArrow(run, StructType([*rows.schema, StructField("probability", DoubleType())]))
+        return scored_by(self.trees, rows)
 
     def save(self, path: str) -> None:
         spark = SparkSession.active()
@@ -294,7 +326,7 @@ class RBFSVMClassifier(Classifier):
         self.w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(self.components, d))
         self.b = rng.uniform(0.0, 2.0 * math.pi, size=self.components)
         w0, w1, _ = balanced_weights(train)
-        mapped = self._map(_weighted(train, w0, w1)).withColumn("label", F.col("label").cast("double"))
+        mapped = self._map(_weighted(for_iterations(train), w0, w1)).withColumn("label", F.col("label").cast("double"))
         self.svm = LinearSVC(featuresCol="_rff", labelCol="label", weightCol="w", regParam=self.reg,
                              maxIter=200, standardization=False).fit(mapped)
         margins = self.svm.setRawPredictionCol("_raw").setPredictionCol("_pred").transform(mapped).select(
@@ -337,7 +369,7 @@ def make(name: str) -> Classifier:
         return weighted_gbt(name[len("weighted_gbt_"):])
     factories = {
         "logistic": LogisticClassifier, "lda": LDAClassifier, "svm": RBFSVMClassifier, "knn": KNNClassifier,
-        "gaussian_nb": gaussian_nb, "decision_tree": decision_tree, "random_forest": random_forest,
+        "gaussian_nb": gaussian_nb, "decision_tree": TreeClassifier, "random_forest": random_forest,
         "gbt": gbt, "mlp": MLPClassifier,
     }
     return factories[name]()

@@ -18,7 +18,8 @@ from tallakit.functions.numeric import rescale
 from tallakit.functions.text import normalize_key
 from tallakit.operators.columns import complete_cases, require_columns, select_required
 from tallakit.operators.dedup import first_row_per_key
-from tallakit.plans.unified import POSITIONS, unified_table
+from tallakit.plans.publish import published_dir, stored_unified
+from tallakit.plans.unified import POSITIONS
 from tallakit.sources.tables import POS, read_table
 
 ANALYTIC_KEY = ("CASEID", "LLAVE_NINIO")
@@ -44,7 +45,7 @@ def narrow_to_analytic(unified: DataFrame) -> DataFrame:
 
 def analytic_from_unified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analytic table narrowed from the unified table."""
-    return narrow_to_analytic(unified_table(spark, data_dir, keep_positions=True))
+    return narrow_to_analytic(stored_unified(spark, data_dir, keep_positions=True))
 
 
 # Raw columns read by the direct build, per module.
@@ -132,7 +133,6 @@ def stored_analytic(spark: SparkSession, data_dir: str) -> DataFrame:
     the unified and analytic tables once.
     """
     from tallakit.ml.prepare import stratified_split
-    from tallakit.plans.publish import published_dir
     from tallakit.sources.csv import path_complete
 
     path = f"{published_dir(spark, data_dir)}/{STORED_TABLE}"

@@ -9,8 +9,11 @@ Encoders, weights and oversampling are fitted on training rows only.
 from __future__ import annotations
 
 import json
+import math
+import random
 import statistics
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark import StorageLevel
@@ -22,8 +25,9 @@ from tallakit.ml import classifiers as clf
 from tallakit.ml import evaluate as ev
 from tallakit.ml.boosting import Boosting, Trees, bin_edges, grow_all, summarize
 from tallakit.ml.neighbours import neighbours_of_rows
-from tallakit.ml.prepare import KEY, FeatureEncoder, class_weights, encode, stratified_split
+from tallakit.ml.prepare import KEY, FeatureEncoder, class_weights, encode, seeded_hash
 from tallakit.ml.smote import smote
+from tallakit.operators.ranking import global_order, rank_within
 from tallakit.plans import analytic, publish
 from tallakit.session import WORK_DIR_CONF, shared_dir, work_dir
 from tallakit.sources.csv import path_complete, path_exists
@@ -264,23 +268,30 @@ def _test_metrics(pred: DataFrame) -> dict:
     return m
 
 
+#: Models of the tournament that are fitted at the same time.
+CONCURRENT_FITS = 6
+
+
 def model_tournament(spark: SparkSession, data_dir: str, entrants=clf.ENTRANTS, out_dir: str | None = None
                      ) -> DataFrame:
     """Every classifier with and without SMOTE, ranked on held-out positive-class F1."""
     train, test, _ = train_test(spark, data_dir)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     oversampled = smote(train).persist(StorageLevel.MEMORY_AND_DISK)
-    rows, preds = [], {}
-    for name in entrants:
-        for use_smote in (False, True):
-            start = time.time()
-            model = clf.make(name).fit(oversampled if use_smote else train)
-            seconds = time.time() - start
-            pred = _predictions(model, test)
-            m = _test_metrics(pred)
-            preds[(name, use_smote)] = pred
-            rows.append((name, use_smote, m["accuracy"], m["precision"], m["recall"], m["f1"],
-                         m["roc_auc"], m["avg_precision"], seconds))
+    preds = {}
+
+    def entered(entrant: tuple[str, bool]) -> tuple:
+        name, use_smote = entrant
+        start = time.time()
+        model = clf.make(name).fit(oversampled if use_smote else train)
+        seconds = time.time() - start
+        pred = preds[entrant] = _predictions(model, test)
+        m = _test_metrics(pred)
+        return (name, use_smote, m["accuracy"], m["precision"], m["recall"], m["f1"], m["roc_auc"], m["avg_precision"], seconds)
+
+    oversampled.count()  # before the fits share it
+    with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
+        rows = list(pool.map(entered, [(name, use_smote) for use_smote in (True, False) for name in entrants]))
     rows.sort(key=lambda r: (-r[5], r[0], r[1]))
     ranked = [(*r, i) for i, r in enumerate(rows, start=1)]
     board = spark.createDataFrame(ranked, "model string, smote boolean, accuracy double, precision double, "
@@ -338,12 +349,17 @@ def score_rows(model, encoder: FeatureEncoder, threshold: float, rows: DataFrame
                          ev.risk_band("probability", threshold).alias("risk_band"))
 
 
-def batch_score(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Scores of every analytic row with the saved model bundle, written out."""
+def saved_model(spark: SparkSession, data_dir: str):
+    """The saved model of this input with its encoder and threshold; fitted first if none was saved yet."""
     path = bundle_dir(spark, data_dir)
     if not path_complete(spark, f"{path}/metadata.json"):
         final_model_fit(spark, data_dir)
-    model, encoder, threshold = load_bundle(spark, path)
+    return load_bundle(spark, path)
+
+
+def batch_score(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Scores of every analytic row with the saved model bundle, written out."""
+    model, encoder, threshold = saved_model(spark, data_dir)
     scored = score_rows(model, encoder, threshold, split_table(spark, data_dir))
     target = out_path or f"{work_dir(spark, 'scores')}/puntajes.parquet"
     scored.write.mode("overwrite").parquet(target)
@@ -368,6 +384,46 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         KEY, "probability_saved", "probability_reloaded", F.lit(t2).alias("threshold_reloaded"))
 
 
+def permuted_importance(rows: DataFrame, model, encoder: FeatureEncoder, shuffles: int = 5, seed: int = 42) -> DataFrame:
+    """``predictor, base_auc, importance, rank``: ROC-AUC lost when the values of one predictor are shuffled.
+
+    Rows stand in a seeded order by key. A shuffle gives the row at place r the value of the row at place
+    (a r + b) mod n, with a prime to n, so every value is used once. All predictors and shuffles are scored
+    in one pass.
+    """
+    predictors = [*encoder.numeric, *encoder.categorical]
+    ordered = global_order(rows.select(KEY, spec.LABEL, *predictors), [seeded_hash(KEY, seed), F.col(KEY)]).withColumn(
+        "_rank", F.col("_rank") - 1).persist(StorageLevel.MEMORY_AND_DISK)
+    n, rng = max(ordered.count(), 1), random.Random(seed)
+    steps = []
+    while len(steps) < shuffles:
+        a = rng.randrange(1, n + 1)
+        if math.gcd(a, n) == 1:
+            steps.append((len(steps), a, rng.randrange(n)))
+    shuffle = F.explode(F.array(*[F.struct(*[F.lit(v).cast("decimal(38,0)").alias(c) for c, v in zip("kab", s)]) for s in steps])).alias("s")
+    place = ((F.col("s.a") * F.col("_rank") + F.col("s.b")) % F.lit(n)).cast("long")
+    donors = ordered.select(F.col("_rank").alias("_from"), *[F.col(c).alias(f"_{c}") for c in predictors])
+    mixed = ordered.select("*", shuffle).withColumn("_from", place).join(donors, "_from")
+    variants = F.explode(F.array(*[F.struct(F.concat(F.lit(f"{p}:"), F.col("s.k").cast("string")).alias("_variant"), *[
+        F.col(f"_{c}" if c == p else c).alias(c) for c in predictors]) for p in predictors])).alias("v")
+    tried = mixed.select(spec.LABEL, variants).select(spec.LABEL, "v.*").unionByName(
+        ordered.select(spec.LABEL, F.lit("").alias("_variant"), *predictors))
+    scored = model.score(tried.select("_variant", F.col(spec.LABEL).alias("label"), encoder.features().alias("features")))
+    found = {r["_variant"]: r["auc"] for r in ev.auc_by_group(scored, "_variant", score="probability").collect()}
+    ordered.unpersist()
+    base = found.get("")
+    lost = [(p, None if base is None else math.fsum(base - found[f"{p}:{k}"] for k, *_ in steps) / shuffles) for p in predictors]
+    lost.sort(key=lambda x: (-(x[1] or 0.0), x[0]))
+    return rows.sparkSession.createDataFrame([(p, base, x, i) for i, (p, x) in enumerate(lost, 1)],
+                                             "predictor string, base_auc double, importance double, rank int")
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the saved model loses on the test rows when one predictor's values are shuffled."""
+    model, encoder, _ = saved_model(spark, data_dir)
+    return permuted_importance(split_table(spark, data_dir).filter(F.col("split") == "test"), model, encoder)
+
+
 # --- tuning ----------------------------------------------------------------
 
 SEARCH_RESULT = "busqueda_gbt.parquet"
@@ -383,9 +439,6 @@ def search_draws(n: int = 25, seed: int = 42) -> list[dict]:
 
 def stratified_folds(train: DataFrame, folds: int = 3, seed: int = 42) -> DataFrame:
     """Fold number 0..folds-1 dealt round-robin inside each class in seeded order."""
-    from tallakit.ml.prepare import seeded_hash
-    from tallakit.operators.ranking import rank_within
-
     ranked = rank_within(train, spec.LABEL, [seeded_hash(KEY, seed + 1), F.col(KEY)], rank_col="_fr")
     return ranked.withColumn("fold", ((F.col("_fr") - 1) % F.lit(folds)).cast("int")).drop("_fr")
 

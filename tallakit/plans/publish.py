@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallakit import spec
-from tallakit.plans.unified import unified_table
+from tallakit.plans.unified import POSITIONS, unified_table
 from tallakit.session import shared_dir
 from tallakit.sources.codebooks import codebook_summary
 from tallakit.sources.csv import path_complete, read_gzip_fallback, read_json, sink_csv, sink_json, subfolders
@@ -48,6 +48,21 @@ def unified_manifest(df: DataFrame) -> DataFrame:
     )
 
 
+def stored_unified(spark: SparkSession, data_dir: str, keep_positions: bool = False) -> DataFrame:
+    """The unified table, built once per input folder and read back by every job that starts from it.
+
+    Every build writes to a folder of its own, so an interrupted one is never taken for a whole table.
+    """
+    runs = f"{published_dir(spark, data_dir)}/table"
+    whole = (p for p in (f"{runs}/{name}" for name in subfolders(spark, runs)) if path_complete(spark, p))
+    path = next(whole, None)
+    if path is None:
+        path = f"{runs}/{uuid.uuid4().hex[:12]}"
+        unified_table(spark, data_dir, keep_positions=True).write.parquet(path)
+    table = spark.read.parquet(path)
+    return table if keep_positions else table.drop(*POSITIONS)
+
+
 def output_paths(out_dir: str) -> dict[str, str]:
     """Where a publish run puts its outputs."""
     return {name: f"{out_dir}/{name}" for name in (UNIFIED_PARQUET, UNIFIED_CSV, UNIFIED_GZIP, MANIFEST, CODEBOOKS)}
@@ -59,7 +74,7 @@ def publish_unified(spark: SparkSession, data_dir: str, out_dir: str, mode: str
     By default every output must be new; ``overwrite`` replaces what is there.
     """
     paths = output_paths(out_dir)
-    table = unified_table(spark, data_dir)
+    table = stored_unified(spark, data_dir)
     table.write.mode(mode).partitionBy("NIVEL_REGISTRO").parquet(paths[UNIFIED_PARQUET])
     stored = spark.read.parquet(paths[UNIFIED_PARQUET]).select(*table.columns)
     sink_csv(stored, paths[UNIFIED_CSV], mode=mode)
@@ -132,6 +147,6 @@ MANIFEST_SCHEMA = ("row_count bigint, column_count int, rows_nino bigint, rows_m
 def sink_json_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run manifest written as one UTF-8 JSON file and read back with its declared types."""
     from tallakit.session import work_dir
-    manifest = unified_manifest(unified_table(spark, data_dir))
+    manifest = unified_manifest(stored_unified(spark, data_dir))
     path = sink_json(manifest, f"{work_dir(spark, 'manifest')}/{MANIFEST}")
     return read_json(spark, path, MANIFEST_SCHEMA)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallakit import spec
 from tallakit.operators import stats
-from tallakit.plans import analytic, unified
+from tallakit.plans import analytic, publish
 from tallakit.plans.tables import with_geo
 from tallakit.sources.tables import read_table
 from tallakit.functions.numeric import rescale
@@ -101,7 +101,7 @@ def sample_n(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42)
 
 def distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score distribution over the unified child rows, with both prevalence denominators."""
-    kids = unified.unified_table(spark, data_dir).filter(F.col("NIVEL_REGISTRO") == spec.LEVEL_CHILD)
+    kids = publish.stored_unified(spark, data_dir).filter(F.col("NIVEL_REGISTRO") == spec.LEVEL_CHILD)
     return stats.distribution_summary(kids, "haz_score", spec.STUNTING_CUTOFF)
 
 

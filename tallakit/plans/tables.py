@@ -20,19 +20,19 @@ def record_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_by_level_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows kept by the per-grain deduplication, with their keys."""
-    return unified.unified_table(spark, data_dir).select(
+    return publish.stored_unified(spark, data_dir).select(
         "NIVEL_REGISTRO", "HHID", "CASEID", "NINIO_IDX", "LLAVE_NINIO")
 
 
 def reorder_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column order of the unified table: preferred columns first, the rest by code point."""
-    cols = unified.unified_table(spark, data_dir).columns
+    cols = publish.stored_unified(spark, data_dir).columns
     return spark.createDataFrame(list(enumerate(cols, start=1)), "position int, column_name string")
 
 
 def select_required(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 13 analytic columns of every unified row."""
-    return columns.select_required(unified.unified_table(spark, data_dir), spec.ANALYTIC_COLUMNS)
+    return columns.select_required(publish.stored_unified(spark, data_dir), spec.ANALYTIC_COLUMNS)
 
 
 def analytic_from_unified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def analytic_direct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unified_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run manifest of the unified table."""
-    return publish.unified_manifest(unified.unified_table(spark, data_dir))
+    return publish.unified_manifest(publish.stored_unified(spark, data_dir))
 
 
 def attrition_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,17 +73,17 @@ def attrition_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, non-null and null counts of every unified column."""
-    return stats.null_profile(unified.unified_table(spark, data_dir))
+    return stats.null_profile(publish.stored_unified(spark, data_dir))
 
 
 def describe_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, distinct count and most frequent value of the label columns."""
-    return stats.describe_text(unified.unified_table(spark, data_dir), spec.MODEL_CATEGORICAL)
+    return stats.describe_text(publish.stored_unified(spark, data_dir), spec.MODEL_CATEGORICAL)
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wealth-quintile frequencies with nulls kept and shares."""
-    return stats.value_counts(unified.unified_table(spark, data_dir), "riqueza", dropna=False, normalize=True)
+    return stats.value_counts(publish.stored_unified(spark, data_dir), "riqueza", dropna=False, normalize=True)
 
 
 def with_geo(df: DataFrame) -> DataFrame:
@@ -92,10 +92,10 @@ def with_geo(df: DataFrame) -> DataFrame:
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Department names offered in a filter list."""
-    return geo.distinct_values(with_geo(unified.unified_table(spark, data_dir)), "departamento")
+    return geo.distinct_values(with_geo(publish.stored_unified(spark, data_dir)), "departamento")
 
 
 def filter_geo(spark: SparkSession, data_dir: str, departments=("Lima", "Puno"), zone="Urbano") -> DataFrame:
     """Unified rows in a set of departments and one zone."""
-    df = geo.filter_geo(with_geo(unified.unified_table(spark, data_dir)), departments, zone)
+    df = geo.filter_geo(with_geo(publish.stored_unified(spark, data_dir)), departments, zone)
     return df.select("HHID", "CASEID", "NINIO_IDX", "NIVEL_REGISTRO", "departamento", "zona")
