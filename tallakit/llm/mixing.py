@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tallakit.llm.common import WORD, whole_row
+from tallakit.llm.common import WORD, stored, whole_row
 
 #: Source weights by rank of the source's name, repeating.
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -74,7 +74,8 @@ def mix(docs: DataFrame, *, weights: Sequence[float] = WEIGHTS, schedules=SCHEDU
         max_epochs: int = MAX_EPOCHS, carry: Sequence[str] | None = None) -> DataFrame:
     """Assign every document the words it contributes and its training positions.
 
-    Returns ``row`` (the input row, or its columns ``carry``), ``size`` (its words), ``source_size``, ``target``,
+    Returns ``row`` (the input row, or its columns ``carry``), ``draw`` (a hash of its id and text), ``size``
+    (its words), ``source_size``, ``target``,
     ``taken`` (its words in the mix, repeats counted) and ``positions``, one per pass that takes
     it; the last pass may take part of a document. Rows are not sorted.
 
@@ -117,7 +118,7 @@ def mix(docs: DataFrame, *, weights: Sequence[float] = WEIGHTS, schedules=SCHEDU
         return chosen
 
     turns = F.filter(F.array(*[F.lit(k) for k in range(max_epochs)]), lambda k: k < count)
-    return placed.select("row", "size", "source_size", "target", "taken",
+    return placed.select("row", "draw", "size", "source_size", "target", "taken",
                          F.transform(turns, position).alias("positions"))
 
 
@@ -126,7 +127,12 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     A document that the last pass takes in part is repeated whole when at least half of it was due.
     """
-    mixed = mix(docs, **options)
+    mixed = mix(docs, carry=["doc_id"], **options)
     whole = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
-    return (mixed.select("row", F.explode(F.slice("positions", F.lit(1), whole)).alias("position"))
+    # positions are found on ids and sizes alone; rows with the same id and text take one list each
+    turns = mixed.select("draw", F.slice("positions", F.lit(1), whole).alias("turns")).where(F.size("turns") > 0)
+    turns = stored(turns.groupBy("draw").agg(F.collect_list("turns").alias("lists")), "training-positions")
+    copy = F.row_number().over(Window.partitionBy("draw").orderBy("draw"))
+    rows = docs.select(whole_row(docs), F.xxhash64("doc_id", "text").alias("draw")).join(turns, "draw").withColumn("copy", copy)
+    return (rows.select("row", F.explode(F.get("lists", F.col("copy") - 1)).alias("position"))
             .repartitionByRange("position").sortWithinPartitions("position").select("row.*"))

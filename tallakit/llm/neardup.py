@@ -22,6 +22,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tallakit.llm.common import stored, whole_row, words
 
@@ -252,7 +253,8 @@ def near_duplicates(docs: DataFrame, *, similarity: float = SIMILARITY, shingle_
     nodes = buckets.select("node").distinct()
     texts = stored(heads.select("node", "doc_id", "sketch").join(nodes, "node", "left_semi"), "candidates")
     source = docs.select(F.col("doc_id").cast("long"), "text")
-    bodies = stored(source.join(texts.select("node", "doc_id"), "doc_id").select("node", "text"), "candidate-texts")
+    bodies = source.join(texts.select("node", "doc_id"), "doc_id").withColumn("same", F.xxhash64("text"))
+    bodies = stored(bodies.dropDuplicates(["doc_id", "same"]).select("node", "text"), "candidate-texts")
     links, groups, tested, pivots, by_band = None, None, 0, PIVOTS, True
     while not buckets.isEmpty():
         # node numbers are spread evenly, so this share of a bucket's members is about `pivots`
@@ -299,12 +301,11 @@ def without_copies(docs: DataFrame, **options) -> DataFrame:
     share only the id are several, and rows without an id are grouped like all others.
     """
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), whole_row(docs))
-    ids = stored(keyed.groupBy("key").agg(F.min("row.doc_id").alias("id"), F.count("*").alias("n")), "document-keys")
-    # only rows that repeat are brought together
-    repeated = ids.where("n > 1").select("key")
-    once = keyed.join(repeated, "key", "left_anti").union(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
-    groups = near_duplicates(once.select(F.col("key").alias("doc_id"), "row.text"), **options)
+    ids = stored(docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id").groupBy("key").agg(F.min("doc_id").alias("id")), "document-keys")
+    groups = near_duplicates(docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text"), **options)
     order = F.struct(F.col("id").isNull().alias("without"), "id", "key")
     first = groups.withColumnRenamed("doc_id", "key").join(ids, "key").groupBy("component_id").agg(F.min(order).alias("first"))
-    extra = stored(ids.select("key").join(first.select("first.key"), "key", "left_anti"), "copies")
-    return once.join(extra, "key", "left_anti").select("row.*")
+    chosen = stored(first.select("first.key"), "chosen-documents")
+    # whole rows move once, to the key that decides on them
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return keyed.join(chosen, "key").withColumn("copy", copy).where("copy = 1").select("row.*")
