@@ -26,7 +26,7 @@ def words(text: str | None) -> list[bytes]:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared folder and read it back, so later steps survive a lost executor."""
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -26,6 +26,8 @@ QUERY_BLOCK = 512
 CANDIDATE_BLOCK = 4096
 #: Bins per query and pass.
 BINS = 1024
+#: Squared length from which scores could leave 64 bits.
+LONGEST = 2.0**61
 
 
 def integers(vector: Column) -> Column:
@@ -122,14 +124,16 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, *, id_column: str = "vec
 
     The score is the inner product of the vectors' integer forms; ties go to the smaller id. Rows
     whose vector is null or has a null or non-finite component take no part, nor do rows without an
-    id; vectors meet only vectors of their own length. Of rows that repeat an id, one takes part per
+    id, nor vectors whose integer form has a squared length of ``LONGEST`` or more, as their scores don't fit
+    into 64 bits; vectors meet only vectors of their own length. Of rows that repeat an id, one takes part per
     distinct vector. A query with fewer than ``k`` others gets them all. Other columns are ignored.
     """
     usable = vectors.withColumn("_q", is_query).select(F.col(id_column).cast("long").alias("id"), integers(F.col(vector_column)).alias("v"), F.col("_q").alias("q"))
-    usable = stored(usable.where("id IS NOT NULL AND v IS NOT NULL").distinct(), "integer-vectors")
+    square = F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
+    usable = stored(usable.where("id IS NOT NULL AND v IS NOT NULL").where(square < LONGEST).distinct(), "integer-vectors")
     candidates = blocks(usable.select("id", "v"), CANDIDATE_BLOCK, "candidate-blocks")
     queries = blocks(usable.where("q").select("id", "v"), QUERY_BLOCK, "query-blocks")
-    norm = usable.agg(F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))).first()[0] or 0.0
+    norm = usable.agg(F.max(square)).first()[0] or 0.0
     reach = int(norm) + 1  # no score lies outside [-reach, reach]
     width = 1
     while width * BINS < 2 * reach + 1:

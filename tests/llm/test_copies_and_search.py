@@ -92,7 +92,7 @@ def test_search_equals_brute_force_with_ties(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(300, 8)).astype(np.float32)
     vectors[100:180] = vectors[50]
-    rows = [(k, v.tolist(), "x") for k, v in enumerate(vectors)] + [(900, None, "x"), (950, [float("nan")] * 8, "x"), (1000, [1.0, 2.0], "x")]
+    rows = [(k, v.tolist(), "x") for k, v in enumerate(vectors)] + [(900, None, "x"), (950, [float("nan")] * 8, "x"), (1000, [1.0, 2.0], "x"), (1050, [1e8] * 8, "x"), (1100, [3e38] * 8, "x")]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, score string")
     found = sorted(tuple(r) for r in topk.top_k(table, F.col("vec_id") % 50 == 0, 5).collect())
     whole = np.floor(256 * vectors.astype(float))
@@ -102,3 +102,13 @@ def test_search_equals_brute_force_with_ties(spark):
         best = [k for k in np.lexsort((np.arange(300), -scores)) if k != q][:5]
         expected += [(q, n + 1, int(k), int(scores[k])) for n, k in enumerate(best)]
     assert found == expected
+
+
+def test_search_with_large_components(spark):
+    rows = [(k, [float(k * 10**5), 1.0]) for k in range(55)]
+    found = topk.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 50, 2).collect()
+    assert sorted(tuple(r) for r in found) == [(50, n, k, 256**2 * (50 * k * 10**10 + 1)) for n, k in ((1, 54), (2, 53))]
+
+
+def test_search_without_vectors(spark):
+    assert topk.top_k(spark.createDataFrame([], "vec_id long, embedding array<double>"), F.col("vec_id") == 0, 2).count() == 0
