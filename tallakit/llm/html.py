@@ -1,9 +1,10 @@
 """Main text of web pages by wrapper induction.
 
-Pages of a host are built from one template. Their block trees are aligned in pairs by simple tree
+Pages of a host are built from one template. Their whole block trees are aligned in pairs by simple tree
 matching: blocks that keep place and text from page to page are the host's template, slots that
 vary are content. The main text is the page's article (else its main part, else its body) without
-template blocks and without the parts that markup declares to be something else.
+template blocks and without the parts that markup declares to be something else. Such declarations are
+hints: where they would leave nothing of a page, the largest part they rule out is looked at again.
 """
 
 from __future__ import annotations
@@ -26,11 +27,11 @@ CONSTANT_SHARE = 0.5
 MIN_PAIRS = 4
 #: Pages of a host that are aligned in one task, about; larger hosts are split.
 GROUP_PAGES = 300
-#: Children are aligned by the best matching up to this many pairs of them, else in order.
-ALIGNED_PAIRS = 2500
+#: Elements nested deeper than this count as children of the last one that isn't.
+DEEPEST = 100
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|title|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|$)"
-                   r"|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+                   r"|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?>=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>", re.S | re.I)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset(("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
@@ -40,6 +41,8 @@ OTHER = frozenset("nav header footer aside form button select dialog menu".split
 OTHER_WORDS = frozenset(("ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                          "disclaimer footer form header menu modal nav navbar navigation newsletter notice notices popup promo promoted related "
                          "respond search share sharing sidebar social sponsor sponsored subscribe widget complementary contentinfo").split())
+#: Elements that may hold a whole page, whatever their names say.
+WRAPPERS = frozenset("form div section table tbody tr td".split())
 #: An open element ends when one of these begins inside it.
 CLOSED_BY = {"p": frozenset(("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main "
                              "nav ol p pre section table ul").split()),
@@ -93,7 +96,10 @@ def parse(html: str | None) -> Node:
         names = [w for _, v in ATTRIBUTE.findall(m[4]) for w in re.split(r"[^a-z0-9]+", v.lower()) if w]
         other = tag in OTHER or (tag not in ("html", "body", "article", "main") and not OTHER_WORDS.isdisjoint(names))
         node = Node(".".join([tag, *names[:2]]), other)
-        stack[-1].children.append(node)
+        if len(stack) > DEEPEST and (stack[-1].other or not other):
+            node.other, node.children = stack[-1].other, stack[-1].children  # stands for the element around it
+        else:
+            stack[-1].children.append(node)
         if not m[4].endswith("/"):
             stack.append(node)
     run.append(html[at:])
@@ -109,17 +115,23 @@ def match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
     if a.label != b.label:
         return 0, []
     own = 1 + (bool(a.text) and a.text == b.text)
-    left, right = a.children, b.children
+    total, pairs = aligned(a.children, b.children)
+    return own + total, [(a, b), *pairs]
+
+
+def aligned(left: list[Node], right: list[Node]) -> tuple[int, list[tuple[Node, Node]]]:
+    """The best matching of two lists of children."""
     if not left or not right:
-        return own, [(a, b)]
-    if len(left) * len(right) > ALIGNED_PAIRS:
-        found = [match(x, y) for x, y in zip(left, right)]
-        return own + sum(n for n, _ in found), [(a, b), *[p for _, pairs in found for p in pairs]]
-    cells = [[match(x, y) for y in right] for x in left]
+        return 0, []
+    texts = {x.text for x in left} & {x.text for x in right}
+    if all(x.label == "text" for x in left) and all(x.label == "text" for x in right) and not texts:
+        return min(len(left), len(right)), list(zip(left, right))  # any order is as good
+    cells = [[match(x, y) if x.label == y.label else (0, []) for y in right] for x in left]
     best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
     for i, row in enumerate(cells):
+        above, here = best[i], best[i + 1]
         for j, (n, _) in enumerate(row):
-            best[i + 1][j + 1] = max(best[i][j] + n, best[i][j + 1], best[i + 1][j])
+            here[j + 1] = max(above[j] + n, above[j + 1], here[j])
     pairs, i, j = [], len(left), len(right)
     while i and j:
         if best[i][j] == best[i - 1][j]:
@@ -129,7 +141,7 @@ def match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
         else:
             i, j = i - 1, j - 1
             pairs += cells[i][j][1]
-    return own + best[-1][-1], [(a, b), *pairs]
+    return best[-1][-1], pairs
 
 
 def block_key(text: str) -> int:
@@ -137,23 +149,43 @@ def block_key(text: str) -> int:
 
 
 def main_part(root: Node) -> Node:
-    """The article with the most text, else the main element, else the page."""
+    """The article with the most text, else the main element, else the page.
+
+    Elements declared to be something else are searched too if there is neither outside them. If all text
+    lies in such elements, the page's main part is the largest of them.
+    """
     def size(node: Node) -> int:
         return 0 if node.other else len(node.text) + sum(map(size, node.children))
 
-    def find(node: Node, tag: str) -> Iterator[Node]:
+    def find(node: Node, tag: str, anywhere: bool) -> Iterator[Node]:
         if node.label.split(".")[0] == tag:
             yield node
-        elif not node.other:
+        elif anywhere or not node.other:
             for child in node.children:
-                yield from find(child, tag)
-
-    for tag in ("article", "main"):
-        if found := list(find(root, tag)):
-            return max(found, key=size)
+                yield from find(child, tag, anywhere)
+
+    for anywhere in (False, True):
+        for tag in ("article", "main"):
+            if found := list(find(root, tag, anywhere)):
+                return max(found, key=size)
+    while not size(root):
+        inner = [Node(c.label, children=c.children) for c in declared(root)]
+        if not inner:
+            break
+        root = max(inner, key=size)
     return root
 
 
+def declared(node: Node) -> Iterator[Node]:
+    """The outermost containers below a node that names alone declare to be something else."""
+    for child in node.children:
+        if child.other:
+            if child.label.split(".")[0] in WRAPPERS:
+                yield child
+        else:
+            yield from declared(child)
+
+
 def blocks(node: Node, template: frozenset[int] = frozenset()) -> Iterator[str]:
     """Texts of the content blocks below a node, in page order."""
     if node.text and block_key(node.text) not in template:
@@ -193,10 +225,10 @@ def host_templates(pages: DataFrame) -> DataFrame:
     """
     def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [main_part(parse(html)) for html in batch.column(1).to_pylist()]
+            trees = [parse(html) for html in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([block_key("\n".join(blocks(part))) for part in parts], pa.int64()),
-                pa.array(["\n".join(outline(part)) for part in parts], pa.string())], ["host", "content", "outline"])
+                batch.column(0), pa.array([block_key("\n".join(blocks(main_part(tree)))) for tree in trees], pa.int64()),
+                pa.array(["\n".join(outline(tree)) for tree in trees], pa.string())], ["host", "content", "outline"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, last = None, Node("")
