@@ -258,7 +258,9 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], names: dict | None
     ok = (s["n"] >= 2) & (s["sxx"] > 0) & (s["syy"] > 0)
     r = F.when(ok, s["sxy"] / F.sqrt(s["sxx"] * s["syy"]))
     r = F.when(F.col("var_a") == F.col("var_b"), F.when(ok, F.lit(1.0))).otherwise(r)
-    return rows.select("var_a", "var_b", s["n"].cast("long").alias("n"), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("r"))
+    # rounding may leave the range; least and greatest would turn an undefined r into a number
+    within = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    return rows.select("var_a", "var_b", s["n"].cast("long").alias("n"), within.alias("r"))
 
 
 def ols_trend(df: DataFrame, y: str, predictors: Sequence[str]) -> DataFrame:

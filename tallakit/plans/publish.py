@@ -27,7 +27,7 @@ UNIFIED_GZIP = "unificado.csv.gz"
 MANIFEST = "unificado_metadata.json"
 CODEBOOKS = "diccionarios_resumen.json"
 #: Raise it when a rule that shapes the stored tables changes; tables of older rules are then not reused.
-RULES_VERSION = 2
+RULES_VERSION = 3
 
 
 def unified_manifest(df: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallakit import spec
 from tallakit.operators import stats
 from tallakit.plans import analytic, publish
-from tallakit.plans.tables import with_geo
 from tallakit.sources.tables import read_table
 from tallakit.functions.numeric import rescale
 from tallakit.functions.text import normalize_key
