@@ -4,12 +4,15 @@ Known forms (assigned credentials, access keys, long hexadecimal strings) are fo
 Any other long string is put to a battery of randomness tests for the encoding its characters
 suggest: chi-squared uniformity of the alphabet, the number of runs of one character class, and
 serial correlation. It is a secret if the battery doesn't tell it from a random key, and if
-ordinary writing of that length would hardly change character class so often; the second test
+ordinary writing would hardly have these letters and changes of character class; the second test
 controls the false-discovery rate over all long strings of the document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from math import log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,9 @@ KINDS = ("assign", "access", "hex", "random")
 ENCODINGS = (
     ("^[0-9a-f]+$", "0123456789abcdef", "d" * 10 + "l" * 6),
     ("^[0-9A-F]+$", "0123456789ABCDEF", "d" * 10 + "u" * 6),
+    ("^[A-Z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "u" * 26),
+    ("^[a-z]+$", "abcdefghijklmnopqrstuvwxyz", "l" * 26),
+    ("^[2-7A-Z]+$", "234567ABCDEFGHIJKLMNOPQRSTUVWXYZ", "d" * 6 + "u" * 26),
     ("^[0-9A-Z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", "d" * 10 + "u" * 26),
     ("^[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz", "d" * 10 + "l" * 26),
     ("", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_-", "d" * 10 + "u" * 26 + "l" * 26 + "s" * 4),
@@ -36,8 +42,34 @@ REJECT_LEVEL = 0.001
 DISCOVERY_RATE = 0.001
 #: How often ordinary writing changes character class from one character to the next.
 CLASS_CHANGE = 0.12
+#: Letters a to z in a thousand of English, French, German and Spanish writing, roughly.
+LETTERS = (84, 16, 32, 45, 140, 14, 19, 30, 68, 4, 6, 45, 28, 76, 61, 19, 6, 66, 74, 68, 40, 12, 11, 2, 8, 5)
+
+SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
+#: Characters per block when a text is cut up.
+BLOCK = 4096
+
 
-SPANS = "array<struct<start:int,kind:int,end:int>>"
+def larger(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
+def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each of the whole numbers ``values``, all before it merged; 0 for the first.
+
+    Appending copies an array, so blocks are scanned by themselves, from the merged blocks before them.
+    """
+    def scan(part: Column, first: Column) -> Column:
+        every = F.aggregate(part, F.array(first), lambda s, v: F.concat(s, F.array(merge(F.element_at(s, -1), v))))
+        return F.slice(every, F.lit(1), F.size(part))
+
+    def joined(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), merge))
+        return bound(scan(totals, F.lit(0)), lambda first: F.flatten(F.transform(blocks, lambda b, i: scan(b, F.get(first, i)))))
+
+    width = F.greatest(F.ceil(F.sqrt(F.size(values))), F.lit(1)).cast("int")
+    return bound(values, lambda v: bound(bound(width, lambda w: F.transform(
+        F.sequence(F.lit(0), w - 1), lambda b: F.slice(v, b * w + 1, w))), joined))
 
 
 def located(text: Column, pattern: str, kind: int, group: int = 0, least: int = 0) -> Column:
@@ -45,23 +77,20 @@ def located(text: Column, pattern: str, kind: int, group: int = 0, least: int =
 
     The texts between matches give the positions, in code points.
     """
-    def walk(gaps: Column, found: Column, values: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+    def placed(gaps: Column, found: Column, values: Column) -> Column:
+        def span(value: Column, i: Column, before: Column) -> Column:
+            start = F.get(before, i) + F.length(F.get(gaps, i))
+            return F.struct(start.alias("start"), F.lit(kind).alias("kind"), (start + F.length(value)).alias("end"), value.alias("value"))
 
-        def step(state: Column, i: Column) -> Column:
-            begin = state.at + F.length(F.get(gaps, i))
-            end = begin + F.length(F.get(found, i))
-            span = F.array(F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
-            return F.struct(end.alias("at"), F.when(F.length(F.get(values, i)) >= least, F.concat(state.spans, span))
-                            .otherwise(state.spans).alias("spans"))
-
-        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, step, lambda s: s.spans)
+        lengths = F.transform(found, lambda m, i: F.length(F.get(gaps, i)) + F.length(m))
+        spans = bound(running(lengths, lambda a, b: a + b), lambda before: F.transform(found, lambda m, i: span(m, i, before)))
+        return F.filter(spans, lambda s, i: F.length(F.get(values, i)) >= least)
 
     def extract(g: int) -> Column:
         return F.regexp_extract_all(text, F.lit(pattern), F.lit(g))
 
     spans = bound(F.split(text, pattern, -1), lambda gaps: bound(extract(0), lambda found: bound(
-        extract(group) if group else found, lambda values: walk(gaps, found, values))))
+        extract(group) if group else found, lambda values: placed(gaps, found, values))))
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPANS))
 
 
@@ -71,11 +100,18 @@ def upper_tail(z: Column) -> Column:
 
 
 def encoding(value: Column) -> Column:
-    """Alphabet, classes, its size, and how often two random characters are of one class."""
+    """Alphabet, classes, its size, and how often two random characters are of one class.
+
+    ``usual`` is the log of how much more often ordinary writing has a character than a random key.
+    """
     def described(alphabet: str, classes: str) -> Column:
         same = sum((classes.count(c) / len(classes)) ** 2 for c in set(classes))
+        size = len(classes) - classes.count("s")
+        share = [0.1 if k == "d" else 1 / size if k == "s" else LETTERS[ord(c.lower()) - ord("a")] / sum(LETTERS)
+                 for c, k in zip(alphabet, classes)]
         return F.struct(F.lit(alphabet).alias("alphabet"), F.lit(classes).alias("classes"),
-                        F.lit(float(len(alphabet))).alias("size"), F.lit(same).alias("same"))
+                        F.lit(float(len(alphabet))).alias("size"), F.lit(same).alias("same"),
+                        F.array(*[F.lit(log(p * size)) for p in share]).alias("usual"))
 
     return F.coalesce(*[F.when(value.rlike(pattern), described(*rest)) for pattern, *rest in ENCODINGS])
 
@@ -83,22 +119,27 @@ def encoding(value: Column) -> Column:
 def measured(value: Column, code: Column) -> Column:
     """What the tests need: length, squared symbol counts, class changes and products of neighbours.
 
-    ``inner`` leaves out the changes at separators, which paths and compound names are full of.
+    ``usual`` is the log of how much likelier ordinary writing has these characters and changes than a
+    random key. It leaves out separators, which paths and compound names are full of.
     """
     pairs = F.sequence(F.lit(0), F.length(value) - 2)
     counts = F.transform(F.split(code.alphabet, ""), lambda a: F.length(value) - F.length(F.replace(value, a, F.lit(""))))
     squares = F.aggregate(counts, F.lit(0.0), lambda total, c: total + c * c)
     classes = F.call_function("translate", value, code.alphabet, code.classes)
 
-    def changed(k: Column) -> Column:
-        return F.filter(pairs, lambda i: F.get(k, i) != F.get(k, i + 1))
+    changes = bound(F.split(classes, ""), lambda k: F.size(F.filter(pairs, lambda i: F.get(k, i) != F.get(k, i + 1))))
+
+    def step(k: Column, weights: Column, i: Column) -> Column:
+        change = F.when(F.get(k, i) == F.get(k, i + 1), log(1 - CLASS_CHANGE)).otherwise(log(CLASS_CHANGE))
+        return F.when((F.get(k, i) == "s") | (F.get(k, i + 1) == "s"), 0.0).otherwise(change + F.get(weights, i + 1))
 
-    changes = bound(F.split(classes, ""), lambda k: F.size(changed(k)))
-    inner = bound(F.split(classes, ""), lambda k: F.size(F.filter(changed(k), lambda i: (F.get(k, i) != "s") & (F.get(k, i + 1) != "s"))))
+    weights = F.transform(F.split(value, ""), lambda c: F.get(code.usual, F.call_function("instr", code.alphabet, c) - 1))
+    usual = bound(F.split(classes, ""), lambda k: bound(weights, lambda w: F.aggregate(
+        pairs, F.lit(0.0), lambda total, i: total + step(k, w, i))))
     ranks = F.transform(F.split(value, ""), lambda c: F.call_function("instr", code.alphabet, c) - (code.size + 1) / 2)
     products = bound(ranks, lambda v: F.aggregate(pairs, F.lit(0.0), lambda total, i: total + F.get(v, i) * F.get(v, i + 1)))
     return F.struct(F.length(value).cast("double").alias("length"), squares.alias("squares"),
-                    changes.cast("double").alias("changes"), inner.cast("double").alias("inner"), products.alias("products"))
+                    changes.cast("double").alias("changes"), usual.alias("usual"), products.alias("products"))
 
 
 def battery(m: Column, code: Column) -> Column:
@@ -107,18 +148,33 @@ def battery(m: Column, code: Column) -> Column:
     # chi-squared of the symbol counts, by the Wilson-Hilferty cube root
     chi = F.greatest(m.squares * code.size / m.length - m.length, F.lit(0.0))
     uniform = upper_tail((F.cbrt(chi / free) - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free)))
-    runs = upper_tail((steps * (1 - code.same) - m.changes) / F.sqrt(steps * code.same * (1 - code.same)))
+    # letters of one case have a single class, so no runs to count
+    spread = F.sqrt(F.greatest(steps * code.same * (1 - code.same), F.lit(1e-9)))
+    runs = upper_tail((steps * (1 - code.same) - m.changes) / spread)
     serial = 2 * upper_tail(F.abs(m.products) / (F.sqrt(steps) * (code.size * code.size - 1) / 12))
     return 3 * F.least(uniform, runs, serial)
 
 
 def ordinary(m: Column) -> Column:
-    """Bound on the chance that ordinary writing changes class as often between separators: smaller for longer strings."""
-    def chance(rate: Column) -> Column:
-        excess = rate * F.log(rate / CLASS_CHANGE) + (1 - rate) * F.log((1 - rate) / (1 - CLASS_CHANGE))
-        return F.when(rate <= CLASS_CHANGE, 1.0).otherwise(F.exp((1 - m.length) * excess))
+    """Bound on the chance that ordinary writing looks as much like a random key: their likelihood ratio."""
+    return F.exp(F.least(m.usual, F.lit(0.0)))
+
+
+def apart(spans: Column, known: Column) -> Column:
+    """The spans that overlap no known one. They don't overlap each other, and their kind comes after the known kinds."""
+    kind = KINDS.index("random")
+
+    def free(every: Column, covered: Column) -> Column:
+        def alone(s: Column, i: Column) -> Column:
+            after = F.get(every, i + 1)
+            return (s.kind == kind) & (F.get(covered, i) <= s.start) & (after.isNull() | (after.kind == kind) | (after.start >= s.end))
+
+        return F.filter(every, alone)
 
-    return bound(F.least(m.inner / (m.length - 1), F.lit(1 - 1e-9)), chance)
+    def ends(every: Column) -> Column:
+        return running(F.transform(every, lambda s: F.when(s.kind == kind, 0).otherwise(s.end)), larger)
+
+    return bound(F.sort_array(F.concat(known, spans)), lambda every: bound(ends(every), lambda covered: free(every, covered)))
 
 
 def random_strings(text: Column, known: Column) -> Column:
@@ -134,11 +190,11 @@ def random_strings(text: Column, known: Column) -> Column:
         return bound(last, lambda n: F.transform(F.filter(scored, lambda s, i: (i < n) & s.random), lambda s: s.span))
 
     def judged(spans: Column) -> Column:
-        scored = F.transform(spans, lambda s: bound(F.substring(text, s.start + 1, s.end - s.start), lambda v: score(v, s)))
+        scored = F.transform(spans, lambda s: score(s.value, s))
         return F.when(F.size(spans) == 0, spans).otherwise(bound(F.sort_array(scored), discoveries))
 
-    return bound(located(text, CANDIDATE, KINDS.index("random")), lambda spans: bound(F.filter(
-        spans, lambda s: ~F.exists(known, lambda k: (k.start < s.end) & (s.start < k.end))), judged))
+    found = located(text, CANDIDATE, KINDS.index("random"))
+    return bound(found, lambda spans: bound(F.when(F.size(spans) == 0, spans).otherwise(apart(spans, known)), judged))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -151,9 +207,12 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         return F.sort_array(F.concat(*[
             located(text, pattern, kind, group, least) for kind, (_, pattern, group, least) in enumerate(PATTERNS)]))
 
+    def places(spans: Column) -> Column:
+        return F.transform(spans, lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end")))
+
     def both(text: Column) -> Column:
         return bound(known(text), lambda k: F.struct(
-            k.alias("known"), F.sort_array(F.concat(k, random_strings(text, k))).alias("spans")))
+            places(k).alias("known"), places(F.sort_array(F.concat(k, random_strings(text, k)))).alias("spans")))
 
     return docs.select(whole_row(docs), bound(F.coalesce("text", F.lit("")), both).alias("found")).select("row", "found.*")
 
@@ -165,16 +224,27 @@ def as_text(spans: Column) -> Column:
 
 
 def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """The documents with every secret replaced by ``mark``; ``n_chars``, if there, follows the text."""
-    def blanked(text: Column, spans: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    """The documents with every secret replaced by ``mark``; ``n_chars``, if there, follows the text.
 
-        def step(state: Column, s: Column) -> Column:
-            kept = F.concat(state.text, F.substring(text, state.at + 1, s.start - state.at), F.lit(mark))
-            return F.when(s.end <= state.at, state).otherwise(F.struct(
-                F.greatest(s.end, state.at).alias("at"), F.when(s.start < state.at, state.text).otherwise(kept).alias("text")))
+    Overlapping secrets get one mark. Texts without a secret stay as they are, null and empty ones too.
+    Repeated rows are treated alike; an empty table gives an empty result.
+    """
+    def piece(blocks: Column, start: Column, end: Column) -> Column:
+        # a substring of the whole text would be searched for from its beginning each time
+        first = F.floor(start / BLOCK).cast("int")
+        some = F.array_join(F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1), "")
+        return F.substring(some, start % BLOCK + 1, end - start)
 
-        return F.aggregate(spans, start, step, lambda s: F.concat(s.text, F.substring(text, s.at + 1, F.length(text))))
+    def blanked(text: Column, spans: Column) -> Column:
+        def kept(blocks: Column, covered: Column) -> Column:
+            gaps = F.transform(spans, lambda s, i: F.struct(F.get(covered, i).alias("start"), s.start.alias("end")))
+            last = F.struct(F.array_max(F.transform(spans, lambda s: s.end)).alias("start"), F.length(text).alias("end"))
+            apart = F.filter(F.concat(gaps, F.array(last)), lambda g: g.start <= g.end)
+            return F.array_join(F.transform(apart, lambda g: piece(blocks, g.start, g.end)), mark)
+
+        blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+        ends = F.transform(spans, lambda s: s.end)
+        return bound(blocks, lambda b: bound(running(ends, larger), lambda covered: kept(b, covered)))
 
     found = find_secrets(docs).select("row", "spans")
     hit = F.size("spans") > 0

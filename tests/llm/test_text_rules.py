@@ -59,6 +59,28 @@ def test_random_strings_are_found_whatever_stands_beside_them(spark):
     assert found == {k: [key] if k < len(places) else [] for k, _ in rows}
 
 
+@pytest.mark.parametrize("length", [24, 32, 44])
+def test_keys_of_every_encoding_are_found(spark, length):
+    # Keys are drawn at random for the test.
+    rng = random.Random(length)
+    upper, lower, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    alphabets = {"base62": upper + lower + digits, "lower": lower + digits, "base32": upper + "234567", "letters": lower}
+    rows = [(name, "the key is " + "".join(rng.choices(alphabet, k=length))) for name, alphabet in alphabets.items() for _ in range(200)]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "name string, text string"))
+    recall = {r.name: r.share for r in found.groupBy("row.name").agg(F.avg((F.size("spans") > 0).cast("int")).alias("share")).collect()}
+    assert min(recall.values()) >= (0.9 if length >= 32 else 0.8), recall
+
+
+def test_texts_full_of_keys_are_redacted_like_plain_replacement(spark):
+    # Keys are drawn at random for the test; "é" takes two bytes.
+    rng = random.Random(3)
+    text = "".join("é" * rng.randrange(1, 9) + " " + "".join(rng.choices("0123456789abcdef", k=32)) + " " for _ in range(20_000))
+    texts = [text, text[:300], "secret=" + "0123456789abcdef" * 3 + "g" + "0123456789abcdef" * 2 + " end"]
+    clean = secrets.redact(spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string"))
+    found = {r.doc_id: r.text for r in clean.collect()}
+    assert found == {0: re.sub("[0-9a-f]{24,}", "[secret]", text), 1: re.sub("[0-9a-f]{24,}", "[secret]", text[:300]), 2: "[secret] end"}
+
+
 def test_redaction_keeps_columns_and_leaves_no_secret(docs):
     clean = secrets.redact(docs)
     assert clean.columns == docs.columns and clean.count() == docs.count()
