@@ -20,7 +20,7 @@ from tallakit.functions.numeric import parse_number, rescale, sentinel_to_null a
 from tallakit.functions.text import normalize_key
 from tallakit.operators import clean, columns, dedup, joins, programs
 from tallakit.plans import unified
-from tallakit.sources.tables import POS, read_table
+from tallakit.sources.tables import POS, read_table, written_table
 
 
 def _raw(spark, data_dir, table) -> DataFrame:
@@ -136,7 +136,8 @@ def namespace_module(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_module(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child measurement module cleaned, prefixed C44 and cut to one row per child key."""
     m = spec.CHILD_BASE
-    return _public(clean.clean_module(read_table(spark, data_dir, m.table), m.prefix, m.keys))
+    cleaned = _public(clean.clean_module(read_table(spark, data_dir, m.table), m.prefix, m.keys))
+    return written_table(cleaned, f"{m.table}_clean")
 
 
 def first_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:

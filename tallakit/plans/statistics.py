@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallakit import spec
 from tallakit.operators import stats
 from tallakit.plans import analytic, publish
+from tallakit.session import work_dir
+from tallakit.sources.csv import written_csv
 from tallakit.sources.tables import read_table
 from tallakit.functions.numeric import rescale
 from tallakit.functions.text import normalize_key
@@ -110,26 +114,32 @@ def correlation_matrix(spark: SparkSession, data_dir: str, display_names: bool =
     return stats.correlation_matrix(rows, CORRELATED, DISPLAY_NAMES if display_names else None)
 
 
-def descriptive_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The descriptive study tables as one long table of four parts."""
-    stat_names = ("mean", "median", "std", "count", "q1", "q3", "iqr", "outliers")
+def descriptive_parts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The tables of the descriptive study, each as ``group_value, statistic, value``."""
+    def long(df: DataFrame, names, group=None) -> DataFrame:
+        values = F.inline(F.array(*[F.struct(F.lit(c).alias("statistic"), F.col(c).cast("double").alias("value")) for c in names]))
+        return df.select((F.col(group) if group else F.lit(None).cast("string")).alias("group_value"), values)
+
     haz = distribution_summary(spark, data_dir)
-    haz_long = haz.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("statistic"), F.col(c).cast("double").alias("value")) for c in haz.columns])))
-    parts = [haz_long.select(F.lit("haz").alias("part"), F.lit(None).cast("string").alias("group_value"),
-                             "statistic", "value")]
     corr = correlation_matrix(spark, data_dir)
-    parts.append(corr.select(F.lit("corr").alias("part"), F.col("var_a").alias("group_value"),
-                             F.col("var_b").alias("statistic"), F.col("r").alias("value")))
-    df = _analytic(spark, data_dir)
-    for part, group in (("riqueza", "riqueza"), ("educacion", "educacion_madre")):
-        dist = stats.grouped_distribution(df, group, "haz_score")
-        parts.append(dist.select(F.lit(part).alias("part"), F.col(group).alias("group_value"), F.inline(F.array(*[
-            F.struct(F.lit(s).alias("statistic"), F.col(s).cast("double").alias("value")) for s in stat_names]))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    names = ("mean", "median", "std", "count", "q1", "q3", "iqr", "outliers")
+    return {
+        "haz": long(haz, haz.columns),
+        "corr": corr.select(F.col("var_a").alias("group_value"), F.col("var_b").alias("statistic"), F.col("r").alias("value")),
+        "riqueza": long(grouped_distribution(spark, data_dir), names, "riqueza"),
+        "educacion": long(grouped_distribution_education(spark, data_dir), names, "educacion_madre"),
+    }
+
+
+def descriptive_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The descriptive study as one long table; each of its parts is written as ``<part>.csv``.
+
+    They go to ``out_dir``, by default a new folder of the shared work folder.
+    """
+    out_dir = out_dir or work_dir(spark, "descriptive-report")
+    parts = [written_csv(table, f"{out_dir}/{part}.csv").select(F.lit(part).alias("part"), "*")
+             for part, table in descriptive_parts(spark, data_dir).items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def approx_grouped_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

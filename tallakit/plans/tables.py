@@ -10,6 +10,8 @@ from tallakit import spec
 from tallakit.operators import columns, geo, stats
 from tallakit.operators.dedup import first_row_per_key
 from tallakit.plans import analytic, publish, unified
+from tallakit.sources.csv import read_json
+from tallakit.sources.tables import written_table
 
 
 def record_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,17 +39,18 @@ def select_required(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analytic_from_unified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete, labelled children narrowed from the unified table."""
-    return analytic.analytic_from_unified(spark, data_dir)
+    return written_table(analytic.analytic_from_unified(spark, data_dir), "analytic_from_unified")
 
 
 def analytic_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete, labelled children joined straight from six modules."""
-    return analytic.analytic_direct(spark, data_dir)
+    return written_table(analytic.analytic_direct(spark, data_dir), "analytic_direct")
 
 
 def unified_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run manifest of the unified table."""
-    return publish.unified_manifest(publish.stored_unified(spark, data_dir))
+    """Run manifest of the unified table, as published beside it together with the codebook summary."""
+    paths = publish.ensure_published(spark, data_dir)
+    return read_json(spark, paths[publish.MANIFEST], f"{publish.MANIFEST_SCHEMA}, generated_at timestamp")
 
 
 def attrition_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,6 +84,12 @@ def sink_csv(df: DataFrame, path: str, compression: str | None = None, mode: str
     return path
 
 
+def written_csv(df: DataFrame, path: str) -> DataFrame:
+    """The table written as a new header CSV and read back with its own column types."""
+    sink_csv(df, path, mode="error")
+    return scan_csv_inferred(df.sparkSession, path, dict(df.dtypes))
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """A written CSV read back with every column as text (empty fields null)."""
     return scan_csv_strings(spark, path, with_position=False)

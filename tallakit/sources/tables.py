@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallakit.session import work_dir
+
 POS = "_pos"
 
 
@@ -31,3 +33,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, position: bool
     """Read one module (or any table) ``<data_dir>/<name>.parquet``."""
     df = spark.read.parquet(table_path(data_dir, name))
     return with_position(df) if position else df
+
+
+def written_table(df: DataFrame, name: str) -> DataFrame:
+    """The table written as Parquet to a new folder of the shared work folder, and read back."""
+    path = f"{work_dir(df.sparkSession, name)}/{name}.parquet"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
