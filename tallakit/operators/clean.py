@@ -72,12 +72,15 @@ def module_keys(keys: Sequence[str]) -> list[str]:
     return [CHILD_INDEX if k.lower() in CHILD_INDEX_COLUMNS else k.upper() for k in keys]
 
 
+def clean_rows(df: DataFrame, prefix: str) -> DataFrame:
+    """Blank cells to null, normalize keys, namespace. Every row stays, so this also works on a stream."""
+    present_keys = [c for c in df.columns if c.lower() in KEY_COLUMNS]
+    return namespace_module(normalize_keys(blank_to_null_all(df), present_keys), prefix)
+
+
 def clean_module(df: DataFrame, prefix: str, keys: Sequence[str], order: str = POS) -> DataFrame:
-    """Blank cells to null, normalize keys, namespace, then keep the first row per key.
+    """Clean the rows, then keep the first row per key.
 
     Rows with a null key form one key value like any other.
     """
-    present_keys = [c for c in df.columns if c.lower() in KEY_COLUMNS]
-    cleaned = normalize_keys(blank_to_null_all(df), present_keys)
-    named = namespace_module(cleaned, prefix)
-    return first_row_per_key(named, module_keys(keys), order)
+    return first_row_per_key(clean_rows(df, prefix), module_keys(keys), order)
