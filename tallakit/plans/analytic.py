@@ -8,14 +8,17 @@ incomplete but whose repeat is complete.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallakit import spec
 from tallakit.functions.codes import decode, stunting_label
+from tallakit.functions.geo import geo_labels
 from tallakit.functions.keys import child_key
-from tallakit.functions.numeric import rescale
-from tallakit.functions.text import normalize_key
+from tallakit.functions.numeric import rescale, sentinel_to_null
+from tallakit.functions.text import blank_to_null, normalize_key
 from tallakit.operators.columns import complete_cases, require_columns, select_required
 from tallakit.operators.dedup import first_row_per_key
 from tallakit.plans.publish import published_dir, stored_unified
@@ -32,14 +35,17 @@ def with_label(df: DataFrame) -> DataFrame:
     return df
 
 
-def narrow_to_analytic(unified: DataFrame) -> DataFrame:
-    """Required columns, complete cases, then the first row per (CASEID, LLAVE_NINIO)."""
+def narrow_to_analytic(unified: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Required columns, complete cases, then the first row per (CASEID, LLAVE_NINIO).
+
+    ``extra`` columns of the same rows follow; a null there drops no row.
+    """
     df = with_label(unified)
     require_columns(df, spec.ANALYTIC_COLUMNS)
     order = [c for c in POSITIONS if c in df.columns] or list(spec.ANALYTIC_COLUMNS)
     complete = complete_cases(df, spec.ANALYTIC_COLUMNS)
     first = first_row_per_key(complete, list(ANALYTIC_KEY), order)
-    return select_required(first, spec.ANALYTIC_COLUMNS).withColumn(
+    return select_required(first, [*spec.ANALYTIC_COLUMNS, *extra]).withColumn(
         spec.LABEL, F.col(spec.LABEL).cast("int"))
 
 
@@ -48,6 +54,34 @@ def analytic_from_unified(spark: SparkSession, data_dir: str) -> DataFrame:
     return narrow_to_analytic(stored_unified(spark, data_dir, keep_positions=True))
 
 
+#: Months of breastfeeding: the code for a child that was never breastfed.
+NEVER_BREASTFED = 94
+
+
+def extend(unified: DataFrame) -> DataFrame:
+    """The analytic rows with six more predictors: geography, mother's body mass, breastfeeding, household size.
+
+    A missing new value is null.
+    """
+    metres = F.col("talla_madre_cm") / 100
+    new = {
+        "departamento": geo_labels("H0_UBIGEO")["departamento"],
+        "region": blank_to_null("RECH23_SHREGION"),
+        "imc_madre": F.try_divide(F.col("peso_madre_kg"), metres * metres),
+        "meses_lactancia": sentinel_to_null("REC41_M4", (*spec.MISSING_CODES, NEVER_BREASTFED)),
+        "miembros_hogar": sentinel_to_null("H0_HV009"),
+    }
+    children = unified.where(F.col("NIVEL_REGISTRO") == spec.LEVEL_CHILD).groupBy("HHID").agg(
+        F.count(F.lit(1)).alias("ninos_menores_5"))
+    rows = narrow_to_analytic(unified.withColumns(new), list(new))
+    return rows.join(children, "HHID", "left").select(*rows.columns, "ninos_menores_5")
+
+
+def analytic_extended(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extended analytic table from the unified table."""
+    return extend(stored_unified(spark, data_dir, keep_positions=True))
+
+
 # Raw columns read by the direct build, per module.
 DIRECT_COLUMNS = {
     "hh_base": ("hhid", "hv025"),

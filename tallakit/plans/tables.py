@@ -10,7 +10,8 @@ from tallakit import spec
 from tallakit.operators import columns, geo, stats
 from tallakit.operators.dedup import first_row_per_key
 from tallakit.plans import analytic, publish, unified
-from tallakit.sources.csv import read_json
+from tallakit.session import work_dir
+from tallakit.sources.csv import read_json, sink_csv
 from tallakit.sources.tables import written_table
 
 
@@ -47,6 +48,13 @@ def analytic_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     return written_table(analytic.analytic_direct(spark, data_dir), "analytic_direct")
 
 
+def analytic_extended(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The analytic table with six more predictors, also written as CSV to ``<out_dir>/analytic_extended.csv``."""
+    table = written_table(analytic.analytic_extended(spark, data_dir), "analytic_extended")
+    sink_csv(table, f"{out_dir or work_dir(spark, 'extended')}/analytic_extended.csv")
+    return table
+
+
 def unified_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run manifest of the unified table, as published beside it together with the codebook summary."""
     paths = publish.ensure_published(spark, data_dir)
