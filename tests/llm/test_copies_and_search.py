@@ -112,3 +112,12 @@ def test_search_with_large_components(spark):
 
 def test_search_without_vectors(spark):
     assert topk.top_k(spark.createDataFrame([], "vec_id long, embedding array<double>"), F.col("vec_id") == 0, 2).count() == 0
+
+
+def test_blocks_of_vectors_are_never_broadcast(spark):
+    rows = [(k, [float(k % 7), float(k % 5)]) for k in range(300)]
+    vectors = spark.createDataFrame(rows, "id long, v array<double>").select("id", topk.integers(F.col("v")).alias("v"))
+    held, asked = topk.blocks(vectors, 100, "candidates"), topk.with_state(topk.blocks(vectors, 50, "queries"), None, 0)
+    pairs = topk.scored(asked, held, None, "query_id bigint")
+    plan = pairs._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 1 and plan.count("SortMergeJoin") == 1  # only the row per vector length
