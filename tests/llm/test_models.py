@@ -163,3 +163,20 @@ def test_word_order_helps(spark):
     docs = spark.createDataFrame([(k, chain(k % 50)) for k in range(300)], "doc_id long, text string")
     found = scoring.score(docs, F.col("doc_id") % 4 > 0).where("doc_id % 4 = 0").collect()
     assert all(r.score > 0.5 * r.base_score for r in found)
+
+
+def test_the_mixer_learns_from_every_word(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "MIXER_WORDS", 40)
+    words = [f"{'ab' * (k % 5)}word{k}".encode() for k in range(200)]
+    vocabulary = spark.createDataFrame([(word, 1) for word in words], "word binary, n long")
+    found = scoring.train(vocabulary)
+    place = F.xxhash64("word")
+    lessons = [[], [], [], [], []]
+    for r in vocabulary.select("word", F.pmod(place, F.lit(5)).alias("lesson")).orderBy(place).collect():
+        lessons[r.lesson].append(bytes(r.word))
+    expected = 0
+    for lesson in lessons:
+        learner = scoring.Speller(found.counts)
+        learner.learn(lesson)
+        expected = expected + learner.weights * len(lesson) / len(words)
+    assert np.allclose(found.weights, expected)
