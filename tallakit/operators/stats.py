@@ -260,7 +260,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], names: dict | None
     r = F.when(F.col("var_a") == F.col("var_b"), F.when(ok, F.lit(1.0))).otherwise(r)
     # rounding may leave the range; least and greatest would turn an undefined r into a number
     within = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
-    return rows.select("var_a", "var_b", s["n"].cast("long").alias("n"), within.alias("r"))
+    # sums of doubles depend on the order of the rows in their last digits; reruns should agree
+    return rows.select("var_a", "var_b", s["n"].cast("long").alias("n"), F.round(within, 12).alias("r"))
 
 
 def ols_trend(df: DataFrame, y: str, predictors: Sequence[str]) -> DataFrame:

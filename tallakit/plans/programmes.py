@@ -11,6 +11,7 @@ from tallakit import spec
 from tallakit.operators.programs import flag_name
 from tallakit.plans import publish
 from tallakit.plans.analytic import narrow_to_analytic
+from tallakit.plans.unified import POSITIONS
 
 FLAGS = tuple(flag_name(roster) for roster in spec.ROSTERS)
 
@@ -68,11 +69,12 @@ def matched_difference(rows: DataFrame, strata: Sequence[str]) -> DataFrame:
 
 def programme_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each social programme reaches young children, by wealth."""
-    return coverage(publish.stored_unified(spark, data_dir).where(F.col("NIVEL_REGISTRO") == spec.LEVEL_CHILD))
+    return coverage(publish.unified_columns(spark, data_dir, ["riqueza", spec.LABEL, *FLAGS], spec.LEVEL_CHILD))
 
 
 def programme_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stunting of programme members against children alike in zone, wealth, mother's education and age in years."""
-    rows = narrow_to_analytic(publish.stored_unified(spark, data_dir, keep_positions=True), FLAGS)
+    rows = narrow_to_analytic(publish.unified_columns(
+        spark, data_dir, [*spec.ANALYTIC_COLUMNS, *FLAGS, *POSITIONS], spec.LEVEL_CHILD), FLAGS)
     years = F.floor(F.col("edad_meses") / 12).alias("years")
     return matched_difference(rows.select("*", years), ["zona", "riqueza", "educacion_madre", "years"])

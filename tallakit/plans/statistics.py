@@ -104,7 +104,7 @@ def sample_n(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42)
 
 def distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score distribution over the unified child rows, with both prevalence denominators."""
-    kids = publish.stored_unified(spark, data_dir).filter(F.col("NIVEL_REGISTRO") == spec.LEVEL_CHILD)
+    kids = publish.unified_columns(spark, data_dir, ["haz_score"], spec.LEVEL_CHILD)
     return stats.distribution_summary(kids, "haz_score", spec.STUNTING_CUTOFF)
 
 

@@ -45,7 +45,7 @@ def cluster_prevalence(rows: DataFrame) -> DataFrame:
 
 def weighted_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted share of measured children that are stunted, for the country and every department."""
-    rows = publish.stored_unified(spark, data_dir)
+    rows = publish.unified_columns(spark, data_dir, ["H0_UBIGEO", "H0_HV001", "H0_HV005", spec.LABEL])
     return cluster_prevalence(rows.select(
         geo_labels("H0_UBIGEO")["departamento"].alias("area"), F.col("H0_HV001").alias("cluster"),
         (parse_number("H0_HV005") / WEIGHT_SCALE).alias("weight"), F.col(spec.LABEL).alias("y")))

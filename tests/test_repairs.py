@@ -5,11 +5,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tallakit import spec
 from tallakit.functions.geo import ubigeo
 from tallakit.functions.keys import child_key
+from tallakit.functions.text import WS, WS_CHARACTERS
 from tallakit.operators.stats import histogram
-from tallakit.plans import publish
+from tallakit.plans import publish, unified
 from tallakit.sources.csv import read_gzip_fallback, sink_csv
+from tallakit.sources.tables import POS, read_table, telling_part
 
 
 def test_district_codes_are_never_cut(spark):
@@ -54,3 +57,59 @@ def test_other_rules_get_other_tables(spark, sf_small, monkeypatch, rules):
     now = publish.published_dir(spark, sf_small)
     monkeypatch.setattr(publish, "RULES_VERSION", rules)
     assert publish.published_dir(spark, sf_small) != now
+
+
+#: Modules made up for the tests: two households of one woman each, one of them with two children; an orphan
+#: child; a household and a child that come twice, the second time with other values.
+MODULES = {
+    "hh_base": ("hhid,hv001,hv005,hv009,hv025,ubigeo,latitudy,longitudx", ["1 ,7,10,4,1,150101,-12,-77", "2,7,10,3,2,150102,-12,-76", "1,8,9,9,2,010101,-1,-7"]),
+    "hh_services": ("hhid,hv201,hv205,hv270,shregion", ["1,11,11,3,1", "2,12,21,1,2"]),
+    "member_anthro": ("hhid,ha0,ha1", ["1,1,30", "2,1,25"]),
+    "woman_base": ("caseid,hhid,v012,v106", ["1  1,1,30,2", "2  1,2,25,1"]),
+    "woman_anthro": ("caseid,v437,v438", ["1 1,600,1500", "2 1,550,1480"]),
+    "child_anthro": ("caseid,hwidx,hw1,hw70", ["1 1,1,20,-250", "1 1,2,40,-100", "1  1,2,41,-300", "9 1,1,10,0"]),
+    "birth_history": ("caseid,midx,m19,b4,m4", ["1 1,1,3100,1,6", "1 1,2,2900,2,94"]),
+    "programme_rosters": ("hhid,roster", ["1,PS_VL", "1,PS_COMEDOR"]),
+}
+
+
+@pytest.fixture
+def made_up(spark, tmp_path):
+    for name, (header, rows) in MODULES.items():
+        schema = ", ".join(f"{c} string" for c in header.split(","))
+        spark.createDataFrame([tuple(r.split(",")) for r in rows], schema).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("level", [None, spec.LEVEL_CHILD])
+def test_some_columns_are_assembled_without_storing_the_whole_table(spark, made_up, level):
+    columns = ["LLAVE_NINIO", "HHID", "haz_score", "zona", "programas_sociales_total"]
+    found = sorted(map(str, publish.unified_columns(spark, made_up, columns, level).collect()))
+    assert publish.stored_path(spark, made_up) is None
+    whole = publish.stored_unified(spark, made_up)
+    assert found == sorted(map(str, (whole.where(whole.NIVEL_REGISTRO == level) if level else whole).select(*columns).collect()))
+    assert len(found) == (2 if level else 3)
+    assert found == sorted(map(str, publish.unified_columns(spark, made_up, columns, level).collect()))  # now from the stored one
+
+
+def test_unused_columns_are_not_read_for_the_unified_table(spark, made_up):
+    plan = unified.unified_table(spark, made_up).select("HHID", "zona")._jdf.queryExecution().optimizedPlan().toString()
+    assert "H0_HV025" in plan and "H0_LATITUDY" not in plan
+
+
+def test_file_order_needs_only_a_part_of_the_path(spark, tmp_path):
+    paths = ["/d/part-10-x.parquet", "/d/part-02-x.parquet", "/d/part-01-y.parquet"]
+    start, length = telling_part(paths)
+    assert sorted(paths) == sorted(paths, key=lambda p: p[start:start + length]) and length == 2
+    assert telling_part(paths[:1]) == (0, 0)
+    spark.range(0, 40, 1, 4).write.parquet(f"{tmp_path}/t.parquet")
+    rows = read_table(spark, str(tmp_path), "t").orderBy(POS).collect()
+    assert [r.id for r in rows] == list(range(40)) and {len(r[POS].file) for r in rows} == {1}
+    spark.range(0, 40, 1, 4).withColumn("day", F.col("id") % 2).write.partitionBy("day").parquet(f"{tmp_path}/days.parquet")
+    rows = read_table(spark, str(tmp_path), "days").orderBy(POS).collect()
+    assert [r.id for r in rows] == [*range(0, 40, 2), *range(1, 40, 2)]
+
+
+def test_white_space_class_holds_exactly_the_white_space(spark):
+    found = spark.range(1, 0x10000).where("id NOT BETWEEN 55296 AND 57343").select(F.decode(F.unhex(F.lpad(F.hex("id"), 4, "0")), "UTF-16BE").alias("c"))
+    assert sorted(r.c for r in found.where(F.col("c").rlike(WS)).collect()) == sorted(WS_CHARACTERS)
