@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -180,3 +181,14 @@ def test_the_mixer_learns_from_every_word(spark, monkeypatch):
         learner.learn(lesson)
         expected = expected + learner.weights * len(lesson) / len(words)
     assert np.allclose(found.weights, expected)
+
+
+def test_a_lesson_needs_little_memory():
+    rng = np.random.default_rng(4)
+    speller = scoring.Speller(rng.integers(0, 9, (len(scoring.LOOK_BACK), 2, scoring.SLOTS)).astype(np.float32))
+    lesson = [b"%x" % n for n in rng.integers(1 << 40, 1 << 44, 40_000)]
+    tracemalloc.start()
+    speller.learn(lesson)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150_000_000
