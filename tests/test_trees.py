@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from tallakit.ml import boosting, classifiers, tree
+from tallakit.ml import boosting, classifiers, forest, tree
 from tallakit.ml.evaluate import auc_value
 
 
@@ -27,12 +27,22 @@ def test_trees_find_the_signal_whatever_the_row_order(spark):
 
 def test_one_class_and_constant_features(spark):
     rows = _rows(spark, 50).withColumn("features", F.array(F.lit(1.0), F.lit(0.0)))
-    for name in ("gbt", "decision_tree"):
+    for name in ("gbt", "decision_tree", "random_forest"):
         assert classifiers.make(name).fit(rows).score(rows).select("probability").distinct().count() == 1
         alone = rows.withColumn("label", F.lit(0))
         assert classifiers.make(name).fit(alone).score(rows).where("probability < 0.01").count() == 50
 
 
+def test_forest_of_more_rows_than_a_task_may_hold(spark, monkeypatch):
+    train, test = _rows(spark), _rows(spark, 1000, 2)
+    monkeypatch.setattr(forest, "HELD", 300)
+    monkeypatch.setattr(forest, "BLOCK", 500)
+    scored, again = (classifiers.scored_by(forest.grow_forest(rows, (1.0, 1.0), 20, 8, 42), test)
+                     for rows in (train, train.orderBy(F.desc("LLAVE_NINIO")).repartition(5)))
+    assert auc_value(scored, score="probability") > 0.75
+    assert scored.select("LLAVE_NINIO", "probability").exceptAll(again.select("LLAVE_NINIO", "probability")).count() == 0
+
+
 def test_summary_counts_every_row(spark):
     rows = _rows(spark, 500)
     summary = boosting.summarize(rows, boosting.bin_edges(rows))
